@@ -97,8 +97,12 @@ def clean_churn_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_feature_usage(raw: DataFrame) -> DataFrame:
-    """Usage rows with a valid ``usage_date``; feature names normalised; no dedup."""
+def clean_feature_usage(raw: DataFrame, keep_extracted_at: bool = False) -> DataFrame:
+    """Usage rows with a valid ``usage_date``; feature names normalised; no dedup.
+
+    ``keep_extracted_at=True`` keeps the extract time, for incremental merges.
+    """
+    extra = ["extracted_at"] if keep_extracted_at else []
     return raw.filter(F.col("usage_date").isNotNull()).select(
         "usage_id",
         "subscription_id",
@@ -108,6 +112,7 @@ def clean_feature_usage(raw: DataFrame) -> DataFrame:
         "usage_duration_secs",
         "error_count",
         "is_beta_feature",
+        *extra,
     )
 
 

@@ -37,6 +37,9 @@ from churnlens.sqltext import (
 
 
 def _stamp(loaded_at) -> Column:
+    """The load time; ``None`` stamps each row with the time its batch is written."""
+    if loaded_at is None:
+        return F.current_timestamp().cast("timestamp_ntz").alias("created_at")
     return F.lit(as_datetime(loaded_at)).cast("timestamp_ntz").alias("created_at")
 
 

@@ -438,3 +438,48 @@ def warehouse_refresh_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT, as_of=DE
     """The whole nightly refresh into a new run of the warehouse; one row count per table."""
     return warehouse.refresh_warehouse(spark, data_dir, f"{warehouse_root(spark)}/warehouse", loaded_at, as_of,
                                        calendar)
+
+
+# ---------------------------------------------------------------------------
+# Incremental maintenance
+# ---------------------------------------------------------------------------
+
+def _upsert_job(spark, data_dir, feed, table, key, loaded_at):
+    from churnlens.operators.snapshots import upsert_latest
+    from churnlens.plans.warehouse import new_run_id
+    from churnlens.sources.tables import read_latest_version, write_version
+
+    root = warehouse_root(spark)
+    loader = LOADERS[feed][1]
+    batch = loader(read_staged(spark, data_dir, feed), loaded_at)
+    merged = upsert_latest(read_latest_version(spark, root, table), batch, key)
+    return write_version(merged, root, table, new_run_id())
+
+
+def account_snapshot_upsert_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT):
+    """Merge the account extracts into the current accounts table (newest extract wins)."""
+    return _upsert_job(spark, data_dir, "stg_accounts", "account_snapshot", "account_id", loaded_at)
+
+
+def subscription_snapshot_upsert_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT):
+    """Merge the subscription extracts into the current subscriptions table (newest extract wins)."""
+    return _upsert_job(spark, data_dir, "stg_subscriptions", "subscription_snapshot", "subscription_id", loaded_at)
+
+
+def account_history_scd2_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT):
+    """Dated history of account attributes across extracts, written as a table."""
+    from churnlens.operators.snapshots import account_history_scd2
+
+    loaded = LOADERS["stg_accounts"][1](read_staged(spark, data_dir, "stg_accounts"), loaded_at)
+    return write_table(account_history_scd2(loaded), warehouse_root(spark), "account_history")
+
+
+def fact_feature_usage_incremental_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT, calendar=DEFAULT_CALENDAR):
+    """Merge every not-yet-merged usage extract into the additive daily usage fact."""
+    from churnlens.operators.clean import clean_feature_usage
+    from churnlens.operators.snapshots import merge_usage_batch, usage_fact_from_store
+
+    store = f"{warehouse_root(spark)}/fact_feature_usage_incremental"
+    raw = LOADERS["stg_feature_usage"][1](read_staged(spark, data_dir, "stg_feature_usage"), loaded_at)
+    merge_usage_batch(spark, store, clean_feature_usage(raw, keep_extracted_at=True))
+    return usage_fact_from_store(spark, store, calendar)

@@ -86,3 +86,32 @@ def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_version(df: DataFrame, root: str, name: str, version: str) -> DataFrame:
+    """Add ``df`` as version ``version`` of table ``name`` and return that version read back.
+
+    Versions are partitions ``v=<version>`` appended under ``<root>/<name>``;
+    earlier versions stay readable while a new one is written, and a failed
+    write leaves no committed version behind.
+    """
+    from pyspark.sql import functions as F
+
+    path = table_path(root, name)
+    df.withColumn("v", F.lit(version)).write.mode("append").partitionBy("v").parquet(path)
+    return df.sparkSession.read.parquet(f"{path}/v={version}").select(*df.columns)
+
+
+def read_latest_version(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The newest version of a versioned table, or None when it has none yet."""
+    from pyspark.sql import functions as F
+
+    path = table_path(root, name)
+    try:
+        versions = spark.read.parquet(path)
+    except Exception:
+        return None
+    latest = versions.agg(F.max("v").alias("v")).first()["v"]
+    if latest is None:
+        return None
+    return spark.read.parquet(f"{path}/v={latest}")
