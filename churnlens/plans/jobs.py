@@ -483,3 +483,53 @@ def fact_feature_usage_incremental_job(spark, data_dir, loaded_at=DEFAULT_LOADED
     raw = LOADERS["stg_feature_usage"][1](read_staged(spark, data_dir, "stg_feature_usage"), loaded_at)
     merge_usage_batch(spark, store, clean_feature_usage(raw, keep_extracted_at=True))
     return usage_fact_from_store(spark, store, calendar)
+
+
+# ---------------------------------------------------------------------------
+# Learned models
+# ---------------------------------------------------------------------------
+
+def risk_weight_calibration_job(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Refit the three risk-signal weights against observed churn."""
+    from churnlens.operators.models import risk_weight_calibration
+
+    return risk_weight_calibration(_c360(clean_layer(spark, data_dir), as_of))
+
+
+def _account_features(layer: CleanLayer, as_of):
+    from churnlens.operators.models import account_features
+
+    return account_features(layer.accounts, layer.subscriptions, layer.feature_usage, layer.support_tickets, as_of)
+
+
+def churn_propensity_model_job(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Learned churn probability per account; the fitted model is saved under the warehouse."""
+    from churnlens.operators.models import churn_propensity
+
+    layer = clean_layer(spark, data_dir)
+    labels = customer360.churn_status(layer.churn_events, as_of).select("account_id", "is_churned")
+    features = _account_features(layer, as_of)
+    return churn_propensity(features, labels, f"{warehouse_root(spark)}/models/churn_propensity")
+
+
+def churn_reason_from_feedback_job(spark, data_dir):
+    """Predicted churn reason for every event with usable feedback; the model is saved."""
+    from churnlens.operators.models import churn_reason_from_feedback
+
+    churn = clean_layer(spark, data_dir).churn_events
+    return churn_reason_from_feedback(churn, f"{warehouse_root(spark)}/models/churn_reason")
+
+
+def account_behaviour_clusters_job(spark, data_dir, as_of=DEFAULT_AS_OF, k=6):
+    """Behavioural segments of accounts from usage, support and revenue profiles."""
+    from churnlens.operators.models import account_behaviour_clusters
+
+    return account_behaviour_clusters(_account_features(clean_layer(spark, data_dir), as_of), k)
+
+
+def churn_feedback_topics_job(spark, data_dir, k=5):
+    """Recurring themes of churn feedback and the ticket load behind them."""
+    from churnlens.operators.models import churn_feedback_topics
+
+    layer = clean_layer(spark, data_dir)
+    return churn_feedback_topics(layer.churn_events, layer.support_tickets, k)
