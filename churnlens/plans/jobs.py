@@ -10,6 +10,8 @@ a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import analyses, customer360, dimensions, facts, quality, usage
@@ -22,6 +24,17 @@ from churnlens.sources.staging import read_staged
 from churnlens.sources.tables import publish_views, row_counts, warehouse_root, write_table
 
 
+def source_root(spark: SparkSession, data_dir: str) -> str:
+    """Warehouse folder for tables that accumulate state from one source folder.
+
+    Upserted snapshots and additive facts merge each run into what earlier
+    runs stored, so each source keeps its own copy; two sources never merge
+    into one another's tables.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{warehouse_root(spark)}/by_source/{tag}"
+
+
 def _c360(layer: CleanLayer, as_of) -> DataFrame:
     return customer360.customer_360_account(
         layer.accounts, layer.subscriptions, layer.churn_events, layer.feature_usage, layer.support_tickets, as_of
@@ -449,7 +462,7 @@ def _upsert_job(spark, data_dir, feed, table, key, loaded_at):
     from churnlens.plans.warehouse import new_run_id
     from churnlens.sources.tables import read_latest_version, write_version
 
-    root = warehouse_root(spark)
+    root = source_root(spark, data_dir)
     loader = LOADERS[feed][1]
     batch = loader(read_staged(spark, data_dir, feed), loaded_at)
     merged = upsert_latest(read_latest_version(spark, root, table), batch, key)
@@ -479,7 +492,7 @@ def fact_feature_usage_incremental_job(spark, data_dir, loaded_at=DEFAULT_LOADED
     from churnlens.operators.clean import clean_feature_usage
     from churnlens.operators.snapshots import merge_usage_batch, usage_fact_from_store
 
-    store = f"{warehouse_root(spark)}/fact_feature_usage_incremental"
+    store = f"{source_root(spark, data_dir)}/fact_feature_usage_incremental"
     raw = LOADERS["stg_feature_usage"][1](read_staged(spark, data_dir, "stg_feature_usage"), loaded_at)
     merge_usage_batch(spark, store, clean_feature_usage(raw, keep_extracted_at=True))
     return usage_fact_from_store(spark, store, calendar)
