@@ -237,23 +237,33 @@ def reason_pipeline() -> Pipeline:
     ])
 
 
-def churn_reason_from_feedback(churn: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Predict the churn reason of every event with usable feedback.
-
-    Trained on labelled events outside the test set; tokens are lower-cased,
-    so the case of the feedback never changes the prediction.
-    """
-    usable = churn.filter(usable_feedback(churn)).select("churn_event_id", "reason_code", "feedback_text")
+def fit_reason_model(churn: DataFrame) -> PipelineModel:
+    """Fit the reason classifier on labelled events with usable feedback outside the test set."""
+    usable = churn.filter(usable_feedback(churn))
     train = usable.filter(F.col("reason_code").isNotNull() & ~held_out("churn_event_id"))
-    model = reason_pipeline().fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    return reason_pipeline().fit(train.select("churn_event_id", "reason_code", "feedback_text"))
+
+
+def predict_reasons(model: PipelineModel, churn: DataFrame) -> DataFrame:
+    """Predicted reason of every event with usable feedback, one of the reasons seen in training."""
+    usable = churn.filter(usable_feedback(churn)).select("churn_event_id", "feedback_text")
     labels = model.stages[0].labelsArray[0]
     scored = model.transform(usable.withColumn("reason_code", F.lit(labels[0])))
     to_reason = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=labels)
     return to_reason.transform(scored).select("churn_event_id", "predicted_reason")
 
 
+def churn_reason_from_feedback(churn: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Fit the reason classifier, save it when ``model_path`` is given, and label every usable event.
+
+    Tokens are lower-cased, so the case of the feedback never changes a prediction.
+    """
+    model = fit_reason_model(churn)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return predict_reasons(model, churn)
+
+
 # ---------------------------------------------------------------------------
 # Behaviour clusters
 # ---------------------------------------------------------------------------
