@@ -319,21 +319,20 @@ def feature_adoption_vs_churn(accounts, subs, churn, usage) -> DataFrame:
     flagged = accounts.select("account_id").join(churned_ids, "account_id", "left").withColumn(
         "_churned", F.coalesce("_churned", F.lit(0))
     )
-    totals = flagged.agg(F.count(F.lit(1)).alias("_all"), F.sum("_churned").alias("_all_churned"))
+    # Two account totals, fetched as one aggregate row and used as constants.
+    totals = flagged.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_churned"), F.lit(0)).alias("c")).first()
+    all_accounts, all_churned = F.lit(totals["n"]).cast("bigint"), F.lit(totals["c"]).cast("bigint")
     per_feature = pairs.join(flagged, "account_id").groupBy("feature_name").agg(
         F.count(F.lit(1)).alias("adopters"), F.sum("_churned").cast("bigint").alias("churned_adopters")
     )
-    # ``totals`` is a single global-aggregate row, so broadcasting it is bounded.
-    one = F.lit(1).alias("_one")
-    out = per_feature.select("*", one).join(F.broadcast(totals.select("*", one)), "_one")
-    return out.select(
+    return per_feature.select(
         "feature_name",
         "adopters",
         "churned_adopters",
-        (F.col("_all") - F.col("adopters")).alias("non_adopters"),
-        (F.col("_all_churned") - F.col("churned_adopters")).cast("bigint").alias("churned_non_adopters"),
+        (all_accounts - F.col("adopters")).alias("non_adopters"),
+        (all_churned - F.col("churned_adopters")).cast("bigint").alias("churned_non_adopters"),
         _ratio(F.col("churned_adopters"), F.col("adopters")).alias("adopter_churn_rate"),
-        _ratio(F.col("_all_churned") - F.col("churned_adopters"), F.col("_all") - F.col("adopters")).alias(
+        _ratio(all_churned - F.col("churned_adopters"), all_accounts - F.col("adopters")).alias(
             "non_adopter_churn_rate"
         ),
     )
