@@ -728,3 +728,91 @@ FROM (SELECT churn_event_id, reason_code,
       FROM clean_churn_events WHERE feedback_text <> 'None')
 WHERE term <> '' GROUP BY 1, 2
 """)
+
+
+def net_revenue_retention(revenue: DataFrame, months: int = 12) -> DataFrame:
+    """Net and gross revenue retention of accounts paying ``months`` months earlier.
+
+    For each month, the base is the accounts with MRR above 0 ``months``
+    months before; NRR is their MRR now over their MRR then, GRR caps each
+    account's current MRR at its earlier MRR.  Account MRR per month comes from
+    the monthly revenue fact; the comparison is an equi-join on (account,
+    month), not a window over an account's history.
+    """
+    per_month = revenue.filter(F.col("account_id").isNotNull()).groupBy(
+        "account_id", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("period")
+    ).agg(F.coalesce(F.sum("mrr_amount"), _zero(20)).alias("mrr"))
+    base = per_month.filter(F.col("mrr") > 0).select(
+        "account_id", F.add_months("period", months).alias("period"), F.col("mrr").alias("base_mrr")
+    )
+    periods = per_month.select("period").distinct()
+    joined = base.join(periods, "period").join(per_month, ["account_id", "period"], "left").withColumn(
+        "mrr", F.coalesce("mrr", _zero(20))
+    )
+    agg = joined.groupBy("period").agg(
+        F.count(F.lit(1)).alias("base_accounts"),
+        F.sum("base_mrr").cast("decimal(30,2)").alias("base_mrr"),
+        F.sum("mrr").cast("decimal(30,2)").alias("retained_mrr"),
+        F.sum(F.least("mrr", "base_mrr")).cast("decimal(30,2)").alias("_capped"),
+    )
+    return agg.select(
+        date_key("period").alias("date_key"),
+        "base_accounts",
+        "base_mrr",
+        "retained_mrr",
+        _ratio(F.col("retained_mrr"), F.col("base_mrr")).alias("net_revenue_retention"),
+        _ratio(F.col("_capped"), F.col("base_mrr")).alias("gross_revenue_retention"),
+    )
+
+
+def churn_reason_mix_by_tier(accounts: DataFrame, churn: DataFrame) -> DataFrame:
+    """Churn reasons of each account plan tier and churn stage, from each account's latest event."""
+    latest = churn.groupBy("account_id").agg(
+        F.max(F.struct("churn_date", "churn_event_id", "reason_code")).alias("_l")
+    )
+    rows = accounts.select("account_id", "signup_date", "account_plan_tier").join(latest, "account_id").select(
+        "account_plan_tier",
+        churn_category(month_diff(F.col("signup_date"), F.col("_l.churn_date"))).alias("churn_category"),
+        F.col("_l.reason_code").alias("reason_code"),
+    )
+    counts = rows.filter(F.col("churn_category") != "Active").groupBy(
+        "account_plan_tier", "churn_category", "reason_code"
+    ).agg(F.count(F.lit(1)).alias("accounts"))
+    group = Window.partitionBy("account_plan_tier", "churn_category")
+    return counts.select(
+        "account_plan_tier", "churn_category", "reason_code", "accounts",
+        (F.col("accounts") / F.sum("accounts").over(group)).alias("share"),
+    )
+
+
+NET_REVENUE_RETENTION_SQL = with_steps(_STEPS, """
+SELECT CAST(strftime(b.m, '%Y%m%d') AS INTEGER) AS date_key, CAST(count(*) AS BIGINT) AS base_accounts,
+       CAST(sum(b.mrr) AS DECIMAL(30,2)) AS base_mrr,
+       CAST(sum(coalesce(c.mrr, 0)) AS DECIMAL(30,2)) AS retained_mrr,
+       sum(coalesce(c.mrr, 0)) / sum(b.mrr) AS net_revenue_retention,
+       sum(least(coalesce(c.mrr, 0), b.mrr)) / sum(b.mrr) AS gross_revenue_retention
+FROM (SELECT account_id, CAST(p + INTERVAL 12 MONTH AS DATE) AS m, mrr FROM am WHERE mrr > 0) b
+JOIN (SELECT DISTINCT p FROM am) k ON k.p = b.m
+LEFT JOIN am c ON c.account_id = b.account_id AND c.p = b.m
+GROUP BY b.m
+""").replace("\nSELECT CAST(strftime(b.m", """,
+am AS (SELECT account_id, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS p,
+              coalesce(sum(mrr_amount), 0) AS mrr
+       FROM fact_subscription_revenue WHERE account_id IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(strftime(b.m""", 1)
+
+CHURN_REASON_MIX_BY_TIER_SQL = with_steps(C360_STEPS_SQL, f"""
+SELECT account_plan_tier, churn_category, reason_code, accounts,
+       accounts / sum(accounts) OVER (PARTITION BY account_plan_tier, churn_category) AS share
+FROM (
+  SELECT account_plan_tier, churn_category, reason_code, CAST(count(*) AS BIGINT) AS accounts FROM (
+    SELECT a.account_plan_tier,
+           {_case_bands_sql(mdiff_sql('a.signup_date', 'l.churn_date'), CHURN_STAGE_BANDS, CHURN_STAGE_OVER,
+                            CHURN_STAGE_NONE)} AS churn_category, l.reason_code
+    FROM clean_accounts a JOIN (
+      SELECT * FROM clean_churn_events
+      QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY churn_date DESC, churn_event_id DESC) = 1
+    ) l ON l.account_id = a.account_id
+  ) WHERE churn_category <> 'Active' GROUP BY 1, 2, 3
+)
+""")

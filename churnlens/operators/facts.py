@@ -264,6 +264,12 @@ def account_month_grid(accounts: DataFrame, first_month, last_month) -> DataFram
     return accounts.select("account_id", "signup_date", F.explode(months).alias("period"))
 
 
+def _expand_days(df: DataFrame, last_day: Column) -> DataFrame:
+    """Repeat each monthly row on every day of its month up to ``last_day`` (legacy daily grain)."""
+    end = F.least(F.last_day("period"), last_day)
+    return df.withColumn("day", F.explode(F.sequence(F.col("period"), end, F.expr("interval 1 day"))))
+
+
 def fact_account_monthly(
     accounts: DataFrame,
     subs: DataFrame,
@@ -271,10 +277,13 @@ def fact_account_monthly(
     as_of=DEFAULT_AS_OF,
     calendar=DEFAULT_CALENDAR,
     open_only: bool = False,
+    grain: str = "month",
 ) -> DataFrame:
     """Every account in every calendar month up to ``as_of``, with its covering subscription.
 
     ``open_only=True`` considers only subscriptions without an end date.
+    ``grain="day"`` repeats each month's values on every day up to ``as_of``
+    (``date_key`` is the day and ``is_new_account_month`` is 1 only on the 1st).
     """
     first, last = calendar_months(calendar, last_day=as_of)
     grid = account_month_grid(accounts, first, last)
@@ -294,16 +303,22 @@ def fact_account_monthly(
         .withColumn("_churned", F.lit(1))
     )
     out = grid.join(covering, ["account_id", "period"], "left").join(churn_months, ["account_id", "period"], "left")
+    day = F.col("period")
+    if grain == "day":
+        out = _expand_days(out, F.least(F.lit(as_date(as_of)), F.lit(as_date(calendar[1]))))
+        day = F.col("day")
+    elif grain != "month":
+        raise ValueError(f"unknown grain {grain!r}")
     return out.select(
         "account_id",
-        date_key("period").alias("date_key"),
-        F.year("period").alias("year"),
-        F.month("period").alias("month"),
+        date_key(day).alias("date_key"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
         F.when(F.col("_s").isNotNull(), 1).otherwise(0).alias("has_active_subscription"),
         F.col("_s.seats").alias("current_seats"),
         F.col("_s.plan_tier").alias("current_plan_tier"),
         month_diff("signup_date", "period").alias("account_tenure_months"),
-        F.when(F.col("period") == month_start("signup_date"), 1).otherwise(0).alias("is_new_account_month"),
+        F.when(day == month_start("signup_date"), 1).otherwise(0).alias("is_new_account_month"),
         F.coalesce(F.col("_churned"), F.lit(0)).alias("churned_this_month"),
     )
 
@@ -312,8 +327,14 @@ def fact_account_monthly(
 # F6 adoption
 # ---------------------------------------------------------------------------
 
-def fact_feature_adoption(usage: DataFrame, subs: DataFrame, accounts: DataFrame, calendar=DEFAULT_CALENDAR):
-    """Per account, feature and month: usage totals, distinct days used and a used flag."""
+def fact_feature_adoption(
+    usage: DataFrame, subs: DataFrame, accounts: DataFrame, calendar=DEFAULT_CALENDAR, grain: str = "month"
+):
+    """Per account, feature and month: usage totals, distinct days used and a used flag.
+
+    ``grain="day"`` is the legacy daily form: one row per account,
+    subscription, feature and day, where ``days_used`` is always 1.
+    """
     daily = (
         usage.filter(F.col("feature_name").isNotNull() & _in_calendar(F.col("usage_date"), calendar))
         .groupBy("subscription_id", "feature_name", "usage_date")
@@ -326,6 +347,20 @@ def fact_feature_adoption(usage: DataFrame, subs: DataFrame, accounts: DataFrame
     owners = subs.filter(F.col("account_id").isNotNull()).select("subscription_id", "account_id")
     known = accounts.select("account_id")
     joined = daily.join(owners, "subscription_id").join(known, "account_id")
+    if grain == "day":
+        return joined.select(
+            "account_id", "subscription_id", "feature_name",
+            date_key("usage_date").alias("date_key"),
+            F.year("usage_date").alias("year"),
+            F.month("usage_date").alias("month"),
+            F.coalesce("u", F.lit(0)).cast("bigint").alias("total_usage_count"),
+            F.coalesce("d", F.lit(0)).cast("bigint").alias("total_duration_secs"),
+            F.coalesce("e", F.lit(0)).cast("bigint").alias("total_error_count"),
+            F.lit(1).cast("bigint").alias("days_used"),
+            F.when(F.coalesce("u", F.lit(0)) > 0, 1).otherwise(0).alias("used_feature_flag"),
+        )
+    if grain != "month":
+        raise ValueError(f"unknown grain {grain!r}")
     agg = joined.groupBy("account_id", "feature_name", month_start("usage_date").alias("period")).agg(
         F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("total_usage_count"),
         F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("total_duration_secs"),
@@ -368,9 +403,12 @@ def fact_customer_health(
     tickets: DataFrame,
     usage: DataFrame,
     calendar=DEFAULT_CALENDAR,
+    grain: str = "month",
 ) -> DataFrame:
     """Every account in every calendar month with support and usage metrics and a health score.
 
+    ``grain="day"`` repeats each month's metrics on every calendar day (legacy daily form).
+
     Ticket and usage sides are each aggregated to (account, month) before they
     meet the grid.  Integer means truncate toward zero, count NULL values as
     0, and are 0 for a month without rows.
@@ -410,11 +448,17 @@ def fact_customer_health(
     out = grid.join(ticket_side, ["account_id", "period"], "left").join(usage_side, ["account_id", "period"], "left")
     tickets_n = F.coalesce(F.col("support_ticket_count"), F.lit(0).cast("bigint"))
     sat = _int_mean(F.col("_sat"), tickets_n)
+    day = F.col("period")
+    if grain == "day":
+        out = _expand_days(out, F.lit(as_date(calendar[1])))
+        day = F.col("day")
+    elif grain != "month":
+        raise ValueError(f"unknown grain {grain!r}")
     return out.select(
         "account_id",
-        date_key("period").alias("date_key"),
-        F.year("period").alias("year"),
-        F.month("period").alias("month"),
+        date_key(day).alias("date_key"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
         _int_mean(F.col("_hours"), tickets_n).alias("avg_resolution_time_hours"),
         sat.alias("avg_satisfaction_score"),
         tickets_n.alias("support_ticket_count"),

@@ -546,3 +546,19 @@ def churn_feedback_topics_job(spark, data_dir, k=5):
 
     layer = clean_layer(spark, data_dir)
     return churn_feedback_topics(layer.churn_events, layer.support_tickets, k)
+
+
+# ---------------------------------------------------------------------------
+# Further retention analyses
+# ---------------------------------------------------------------------------
+
+def net_revenue_retention_job(spark, data_dir, as_of=DEFAULT_AS_OF, calendar=DEFAULT_CALENDAR, months=12):
+    """Monthly net and gross revenue retention of accounts paying a year earlier."""
+    revenue = facts.fact_subscription_revenue(clean_layer(spark, data_dir).subscriptions, as_of, calendar)
+    return analyses.net_revenue_retention(revenue, months)
+
+
+def churn_reason_mix_by_tier_job(spark, data_dir):
+    """Churn reasons per account plan tier and churn stage."""
+    layer = clean_layer(spark, data_dir)
+    return analyses.churn_reason_mix_by_tier(layer.accounts, layer.churn_events)

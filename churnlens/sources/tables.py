@@ -52,9 +52,13 @@ def write_table(
     the lineage and lets a lost executor be recovered from storage.
     """
     path = table_path(root, name)
-    writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
+        # Rebalance on the partition columns: each partition value is written by a
+        # few evenly sized tasks (AQE splits large ones), not by every task.
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").format("parquet")
         writer = writer.partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite").format("parquet")
     writer.save(path)
     stored = df.sparkSession.read.parquet(path)
     # Partition columns come back last; restore the declared column order.

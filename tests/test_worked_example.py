@@ -109,3 +109,18 @@ def test_as_written_options(layer):
     every = facts.fact_churn_events(layer.churn_events, layer.accounts, layer.subscriptions, reasons,
                                     attribution="all")
     assert every.count() == 3
+
+
+def test_daily_grain_options(layer):
+    daily_health = facts.fact_customer_health(layer.accounts, layer.subscriptions, layer.support_tickets,
+                                              layer.feature_usage, grain="day")
+    assert daily_health.count() == 3 * 1096
+    july_2 = daily_health.filter((F.col("account_id") == "acc3") & (F.col("date_key") == 20230702)).first()
+    assert july_2.health_score == 60
+    daily_monthly = facts.fact_account_monthly(layer.accounts, layer.subscriptions, layer.churn_events, AS_OF,
+                                               grain="day")
+    assert daily_monthly.count() == 3 * 731
+    new_days = daily_monthly.filter((F.col("account_id") == "acc1") & (F.col("is_new_account_month") == 1))
+    assert [r.date_key for r in new_days.collect()] == [20230101]
+    adoption = facts.fact_feature_adoption(layer.feature_usage, layer.subscriptions, layer.accounts, grain="day")
+    assert adoption.count() == 5 and adoption.agg(F.max("days_used")).first()[0] == 1
