@@ -43,22 +43,21 @@ def normalise(c) -> Column:
 
 
 def parse_date(c) -> Column:
-    """Date text, optionally with a time of day, to the day it names."""
+    """Date text, optionally with a time of day, to the day it names.
+
+    The strict pattern check comes first; the first ten characters are then
+    exactly ``YYYY-MM-DD`` and Spark's native cast validates the day (it is
+    several times cheaper than pattern-based parsing).
+    """
     t = trim_spaces(c)
-    return F.when(
-        t.rlike(DATE_TEXT),
-        F.call_function("try_to_date", F.substring(t, 1, 10), F.lit("yyyy-MM-dd")),
-    )
+    return F.when(t.rlike(DATE_TEXT), F.substring(t, 1, 10).try_cast("date"))
 
 
 def parse_datetime(c) -> Column:
     """Date-time text to a ``timestamp_ntz``; a valid date alone gives its midnight."""
     t = trim_spaces(c)
     day = parse_date(c)
-    instant = F.when(
-        t.rlike(DATETIME_TEXT) & day.isNotNull(),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
-    )
+    instant = F.when(t.rlike(DATETIME_TEXT) & day.isNotNull(), t.try_cast("timestamp_ntz"))
     return F.when(F.length(t) == 10, day.cast("timestamp_ntz")).otherwise(instant)
 
 
