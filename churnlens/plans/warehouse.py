@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +59,38 @@ def write_fact(df: DataFrame, root: str, name: str) -> DataFrame:
     return stored.select(*columns)
 
 
+# Independent tables of one layer are written by concurrent Spark jobs.
+MAX_CONCURRENT_WRITES = 8
+
+
+def write_concurrently(writes: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent table writes as concurrent Spark jobs; results keyed like ``writes``.
+
+    Any failure is raised after all submitted writes finish, so the caller
+    never records a partially written layer as complete.
+    """
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, max(1, len(writes)))) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def load_raw(feeds: dict[str, DataFrame], root: str, loaded_at=DEFAULT_LOADED_AT) -> dict[str, DataFrame]:
     """Write the five raw tables (replacing them) and the constraint report; return them read back."""
     loaded = raw_layer(feeds, loaded_at)
-    stored = {name: write_table(df, root, name) for name, df in loaded.items()}
+    stored = write_concurrently(
+        {name: (lambda df=df, name=name: write_table(df, root, name)) for name, df in loaded.items()}
+    )
     write_table(constraint_violations(stored), root, "constraint_violations")
     return stored
 
 
 def load_clean(raw: dict[str, DataFrame], root: str) -> CleanLayer:
     """Write the five clean tables from the raw ones; return them read back."""
-    stored = {}
-    for raw_name, (clean_name, cleaner) in CLEANERS.items():
-        stored[clean_name] = write_table(cleaner(raw[raw_name]), root, clean_name)
+    stored = write_concurrently({
+        clean_name: (lambda cleaner=cleaner, raw_name=raw_name, clean_name=clean_name:
+                     write_table(cleaner(raw[raw_name]), root, clean_name))
+        for raw_name, (clean_name, cleaner) in CLEANERS.items()
+    })
     return CleanLayer(
         accounts=stored["clean_accounts"],
         subscriptions=stored["clean_subscriptions"],
@@ -83,13 +104,16 @@ def build_star_schema(
     spark: SparkSession, clean: CleanLayer, root: str, as_of=DEFAULT_AS_OF, calendar=DEFAULT_CALENDAR
 ) -> dict[str, DataFrame]:
     """Write the five dimensions, then the seven facts that use them."""
-    out: dict[str, DataFrame] = {
-        "dim_account": write_table(dims.dim_account(clean.accounts), root, "dim_account"),
-        "dim_subscription": write_table(dims.dim_subscription(clean.subscriptions), root, "dim_subscription"),
-        "dim_feature": write_table(dims.dim_feature(clean.feature_usage), root, "dim_feature"),
-        "dim_date": write_table(dims.dim_date(spark, calendar), root, "dim_date"),
-        "dim_reason": write_table(dims.dim_reason(clean.churn_events), root, "dim_reason"),
+    dim_frames = {
+        "dim_account": dims.dim_account(clean.accounts),
+        "dim_subscription": dims.dim_subscription(clean.subscriptions),
+        "dim_feature": dims.dim_feature(clean.feature_usage),
+        "dim_date": dims.dim_date(spark, calendar),
+        "dim_reason": dims.dim_reason(clean.churn_events),
     }
+    out: dict[str, DataFrame] = write_concurrently(
+        {name: (lambda df=df, name=name: write_table(df, root, name)) for name, df in dim_frames.items()}
+    )
     built = {
         "fact_subscription_revenue": facts.fact_subscription_revenue(clean.subscriptions, as_of, calendar),
         "fact_churn_events": facts.fact_churn_events(
@@ -107,8 +131,9 @@ def build_star_schema(
             clean.accounts, clean.subscriptions, clean.support_tickets, clean.feature_usage, calendar
         ),
     }
-    for name, df in built.items():
-        out[name] = write_fact(df, root, name)
+    out.update(write_concurrently(
+        {name: (lambda df=df, name=name: write_fact(df, root, name)) for name, df in built.items()}
+    ))
     return out
 
 
@@ -172,7 +197,10 @@ def refresh_warehouse(
     raw = load_raw(feeds, run_root, loaded_at)
     clean = load_clean(raw, run_root)
     star = build_star_schema(spark, clean, run_root, as_of, calendar)
-    views = {name: write_table(df, run_root, name) for name, df in customer_360_views(clean, as_of).items()}
+    views = write_concurrently({
+        name: (lambda df=df, name=name: write_table(df, run_root, name))
+        for name, df in customer_360_views(clean, as_of).items()
+    })
     publish_views(views)
     tables = [*raw.items(), *clean.as_dict().items()]
     tables += [(n, star[n]) for n in DIMENSION_TABLES + FACT_TABLES] + list(views.items())
