@@ -40,7 +40,8 @@ def _stamp(loaded_at) -> Column:
     """The load time; ``None`` stamps each row with the time its batch is written."""
     if loaded_at is None:
         return F.current_timestamp().cast("timestamp_ntz").alias("created_at")
-    return F.lit(as_datetime(loaded_at)).cast("timestamp_ntz").alias("created_at")
+    # Built from text so that no session or machine time zone shifts it.
+    return F.lit(as_datetime(loaded_at).isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at")
 
 
 def _keep_own_id(df: DataFrame, id_col: str) -> DataFrame:
