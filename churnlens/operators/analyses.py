@@ -28,7 +28,7 @@ from churnlens.operators.customer360 import (
     churn_category,
 )
 from churnlens.operators.facts import FACT_STEPS_SQL
-from churnlens.settings import DEFAULT_AS_OF, DEFAULT_CALENDAR, as_date
+from churnlens.settings import DEFAULT_AS_OF, as_date
 from churnlens.sqltext import mdiff_sql, month_start_sql, with_steps
 
 # Default share of churned ARR assumed recoverable by a retention programme.
@@ -226,7 +226,7 @@ def recurring_revenue_trend(revenue: DataFrame) -> DataFrame:
     )
 
 
-def mrr_movement_bridge(revenue: DataFrame, calendar=DEFAULT_CALENDAR) -> DataFrame:
+def mrr_movement_bridge(revenue: DataFrame) -> DataFrame:
     """Opening, new, ended and closing MRR per month of the revenue fact.
 
     A subscription's rows are consecutive months, so it is new in its first

@@ -307,7 +307,7 @@ def recurring_revenue_trend_job(spark, data_dir, as_of=DEFAULT_AS_OF, calendar=D
 
 def mrr_movement_bridge_job(spark, data_dir, as_of=DEFAULT_AS_OF, calendar=DEFAULT_CALENDAR):
     revenue = facts.fact_subscription_revenue(clean_layer(spark, data_dir).subscriptions, as_of, calendar)
-    return analyses.mrr_movement_bridge(revenue, calendar)
+    return analyses.mrr_movement_bridge(revenue)
 
 
 def monthly_churn_rate_job(spark, data_dir, as_of=DEFAULT_AS_OF, calendar=DEFAULT_CALENDAR):
