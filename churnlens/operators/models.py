@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, LDA
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     CountVectorizer,
     IDF,
@@ -26,6 +27,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from churnlens.operators.customer360 import (
     RISK_TICKET_VOLUME_ABOVE,
 )
 from churnlens.settings import DEFAULT_AS_OF, as_date
+from churnlens.sources.tables import checkpoint_root
 
 SEED = 20240101
 
@@ -192,21 +195,38 @@ def propensity_pipeline(features: DataFrame) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=_numeric_columns(features) + [f"{c}_vec" for c in CATEGORICAL], outputCol="features"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.02, elasticNetParam=0.5,
-                            standardization=True, maxIter=200)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.5,
+                            standardization=True, maxIter=50)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
+# Regularisation strengths tried by cross-validation on the training accounts.
+PROPENSITY_REG_GRID = [0.01, 0.02, 0.05, 0.1]
+
+
 def churn_propensity(features: DataFrame, labels: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit on accounts outside the test set and score every account.
 
+    The regularisation strength is chosen by 3-fold cross-validation (area
+    under the ROC curve) on the training accounts only.
+
     ``labels`` holds ``account_id`` and ``is_churned``.  The fitted pipeline is
     saved to ``model_path`` when given, for scoring new accounts.
     """
     data = features.join(labels.select("account_id", "is_churned"), "account_id", "left").withColumn(
         "label", F.when(F.col("is_churned") == 1, 1.0).otherwise(0.0)
     ).drop("is_churned")
-    model = propensity_pipeline(features).fit(data.filter(~held_out("account_id")))
+    # One row per account: materialise it once so cross-validation folds do not recompute it.
+    checkpoint_root(data.sparkSession)
+    data = data.checkpoint()
+    pipeline = propensity_pipeline(features)
+    lr = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, PROPENSITY_REG_GRID).build()
+    search = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=grid, numFolds=3, seed=SEED, parallelism=len(PROPENSITY_REG_GRID),
+        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+    )
+    model = search.fit(data.filter(~held_out("account_id"))).bestModel
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(data)
