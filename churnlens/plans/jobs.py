@@ -254,7 +254,8 @@ def customer_360_subscription_job(spark, data_dir, as_of=DEFAULT_AS_OF):
 def customer_360_publish_job(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Publish both views by name; one row count per view."""
     views = warehouse.publish_customer_360(clean_layer(spark, data_dir), as_of)
-    return row_counts(spark, [(name, spark.table(name)) for name in views])
+    counts = row_counts(spark, [(name, spark.table(name)) for name in views])
+    return counts.withColumnRenamed("table_name", "view_name")
 
 
 # ---------------------------------------------------------------------------

@@ -94,3 +94,19 @@ def test_monotone_curves(spark):
     survival = [r.survival for r in sorted(jobs.tenure_survival_curve_job(spark, data).collect(),
                                            key=lambda r: r.tenure_month)]
     assert all(b <= a + 1e-12 for a, b in zip(survival, survival[1:]))
+
+
+def test_publish_registers_both_views(spark):
+    published = jobs.customer_360_publish_job(spark, _data())
+    assert published.columns == ["view_name", "row_count"]
+    counts = {r.view_name: r.row_count for r in published.collect()}
+    assert set(counts) == {"customer_360_account", "customer_360_subscription"}
+    assert spark.table("customer_360_account").count() == counts["customer_360_account"]
+    assert spark.sql("SELECT count(*) FROM customer_360_subscription").first()[0] == counts["customer_360_subscription"]
+
+
+def test_runner_lists_every_job():
+    from churnlens.__main__ import job_names
+
+    names = job_names()
+    assert "risk_vs_churn" in names and "warehouse_refresh" in names and len(names) >= 90
