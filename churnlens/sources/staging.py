@@ -52,12 +52,22 @@ def read_staged(spark: SparkSession, root: str, feed: str, fmt: str = "parquet")
     """Read one staged feed stored as ``<root>/<feed>.<fmt>`` with its declared schema.
 
     ``fmt`` is any Spark file source (``parquet``, ``csv``, ``json``, ``orc``).  CSV
-    extracts are read with a header row and the empty string kept distinct from NULL.
+    extracts are read with a header row, keeping a quoted empty field (blank
+    text) distinct from an unquoted empty one (NULL) and keeping padding.
     """
     reader = spark.read.schema(staged_schema(feed))
     path = f"{root.rstrip('/')}/{feed}.{fmt}"
     if fmt == "csv":
-        return reader.option("header", True).option("emptyValue", "").csv(path)
+        # Unquoted empty fields become this marker and then NULL; quoted empty fields stay "".
+        null_marker = "\u0001"
+        return (
+            reader.option("header", True)
+            .option("nullValue", null_marker)
+            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     return reader.format(fmt).load(path)
 
 
