@@ -91,7 +91,8 @@ def fit_examples(
     """An index of at most ``examples`` labelled rows of ``docs``, half of them toxic where there are enough.
 
     ``labelled`` has ``doc_id`` and ``toxic`` (0 or 1).  All labelled rows choose
-    the ``vocabulary`` terms with the clearest difference between the classes;
+    the ``vocabulary`` terms with the clearest difference between the classes,
+    each in 2 % of the toxic rows or more and in three times the share of others;
     document frequencies are counted over all of ``docs``.  The calibration is
     fitted on the examples, each judged by the others.
     """
@@ -104,7 +105,8 @@ def fit_examples(
     seen = terms.groupBy("term").agg(F.sum("_toxic").alias("toxic"), F.sum(1 - F.col("_toxic")).alias("clean"))
     rates = [(F.col(name) + 0.5) / (total + 1.0) for name, total in (("toxic", toxic), ("clean", clean))]
     gap = (rates[0] - rates[1]) / F.sqrt(rates[0] / (toxic + 1) + rates[1] / (clean + 1))
-    chosen = [r.term for r in seen.select("term", gap.alias("gap")).where("gap > 4").orderBy(F.desc("gap"), "term").limit(vocabulary).collect()]
+    clear = (gap > 3) & (rates[0] >= 0.02) & (rates[0] > 3 * rates[1])
+    chosen = [r.term for r in seen.where(clear).select("term", gap.alias("gap")).orderBy(F.desc("gap"), "term").limit(vocabulary).collect()]
 
     frequency = dict.fromkeys(chosen, 0)
     if chosen:
