@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.contamination import contamination
 from churnlens.llm.near_duplicates import near_duplicates
+from churnlens.llm.repeated_passages import cut_repeats
 from churnlens.llm.toxicity import fit_examples, toxicity
 
 
@@ -36,3 +37,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, and the one kept of each."""
     return near_duplicates(_table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without passages of 200 bytes that stand anywhere twice."""
+    return cut_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
