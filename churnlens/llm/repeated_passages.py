@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.hashing import span_hashes
@@ -31,12 +31,13 @@ MOST_STRETCHES = 2000
 _KEY = ["id", "mark"]
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Texts as bytes, keyed so that rows without an id or with a repeated one stay apart unless they are equal."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(
-        F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), F.hash(text).alias("mark"), text.cast("binary").alias("data"), "doc_id"
-    )
+def _key(doc_id: Column, text: Column) -> list[Column]:
+    """``id``, ``mark`` and the text's bytes as ``data``.
+
+    Rows without an id or with a repeated one stay apart by the mark, unless they are equal.
+    """
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    return [F.coalesce(doc_id, F.lit(-(2**63))).alias("id"), F.hash(text).alias("mark"), text.cast("binary").alias("data")]
 
 
 def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -47,28 +48,45 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     reach over the end of a text.  All copies go, the first one too.  Null counts
     as an empty text, and every row of ``docs`` is returned, repeated ones included.
     """
-    scratch = Scratch(docs.sparkSession, "repeated-passages")
-    keyed = _keyed(docs)
-    spans = small_side(scratch.store("spans", repeated_spans(docs, scratch, length)))
+    kept = _with_kept(docs, length, "binary")
+    return kept.select(
+        "row.doc_id", "kept",
+        F.octet_length("data").cast("long").alias("n_bytes"),
+        (F.octet_length("data") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.coalesce(F.size("starts"), F.lit(0)).cast("long").alias("n_spans"),
+    )
+
+
+def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and all other columns as they are.
+
+    The rules are those of ``cut_repeats``; characters of which only some bytes would
+    remain go too, and a null text becomes an empty one.
+    """
+    kept = _with_kept(docs, length, "string")
+    return kept.select(*(F.col("kept").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_kept(docs: DataFrame, length: int, kind: str) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its text as ``data``, its repeated runs and what is ``kept``."""
+    spans = small_side(repeated_spans(docs, Scratch(docs.sparkSession, "repeated-passages"), length))
+
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for batch in batches:
-            rows = []
-            for data, starts, ends in zip(batch["data"], batch["starts"], batch["ends"], strict=True):
-                starts, ends = ([], []) if starts is None else (sorted(starts), sorted(ends))
-                kept = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True))
-                rows.append((kept, len(data), len(data) - len(kept), len(starts)))
-            frame = pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
-            yield frame.assign(doc_id=batch["doc_id"].array)[["doc_id", "kept", "n_bytes", "n_removed", "n_spans"]]
-
-    return keyed.join(spans, _KEY, "left").select("doc_id", "data", "starts", "ends").mapInPandas(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    )
+            kept = []
+            for data, starts, ends in zip(*batch, strict=True):
+                starts, ends = ([], []) if starts is None else (starts, ends)
+                left = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True))
+                kept.append(left.decode("utf-8", "ignore") if kind == "string" else left)
+            yield pd.Series(kept, dtype=object)
+
+    rows = docs.select(F.struct("*").alias("row"), *_key(F.col("doc_id"), F.col("text")))
+    return rows.join(spans, _KEY, "left").withColumn("kept", F.pandas_udf(cut, kind)("data", "starts", "ends"))
 
 
 def repeated_spans(docs: DataFrame, scratch: Scratch, length: int) -> DataFrame:
     """``id``, ``mark`` and the ``starts`` and ``ends`` of the maximal repeated runs of each text that has any."""
-    keyed = _keyed(docs).drop("doc_id")
+    keyed = docs.select(*_key(F.col("doc_id"), F.col("text")))
     stretches = scratch.store("stretches", keyed.mapInPandas(
         lambda batches: _stretches(batches, length), "gram long, stretch long, id long, mark int, start int, strings int, anchor int"
     ))
@@ -122,9 +140,10 @@ def repeated_spans(docs: DataFrame, scratch: Scratch, length: int) -> DataFrame:
                 ends.append(end[np.concatenate([new[1:], [True]])])
             yield batch[_KEY].assign(starts=starts, ends=ends)
 
-    return runs.groupBy(*_KEY).agg(
+    spans = runs.groupBy(*_KEY).agg(
         F.collect_list(F.col("start") + F.col("first")).alias("firsts"), F.collect_list(F.col("start") + F.col("last")).alias("lasts")
     ).mapInPandas(merge, "id long, mark int, starts array<int>, ends array<int>")
+    return scratch.store("spans", spans)
 
 
 def _stretches(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:

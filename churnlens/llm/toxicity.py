@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.words import letter_words
@@ -160,11 +160,16 @@ def toxicity(docs: DataFrame, index: ExampleIndex, k: int = 15) -> DataFrame:
     known terms has no neighbours and gets the score that the examples' share of
     toxic rows calibrates to.  Rows with repeated or null ids are scored one by one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    judged = scorer(docs.sparkSession, index, k)(F.col("text")).alias("judged")
+    return docs.select("doc_id", judged).select("doc_id", "judged.score", "judged.evidence")
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def scorer(spark: SparkSession, index: ExampleIndex, k: int = 15) -> Callable[[Column], Column]:
+    """A function from a column of texts to one of ``score`` and ``evidence``."""
+    shared = spark.sparkContext.broadcast(index)
+
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores, evidence = zip(*(shared.value.score(t or "", k) for t in batch["text"]), strict=True) if len(batch) else ((), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "evidence": evidence})
+            yield pd.DataFrame([shared.value.score(t or "", k) for t in batch], columns=["score", "evidence"])
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, evidence array<long>")
+    return F.pandas_udf(score, "score double, evidence array<long>")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from churnlens.llm import repeated_passages
-from churnlens.llm.repeated_passages import cut_repeats, parted, suffix_order
+from churnlens.llm.repeated_passages import cut_repeats, parted, suffix_order, without_repeats
 
 
 def expected(texts, length):
@@ -55,6 +55,8 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_removed) for r in cut_repeats(frame).collect()) == [(0, len(passage)), (1, len(passage)), (1, len(passage)), (2, 0), (2, 0)]
     assert cut_repeats(frame.limit(0)).count() == 0
+    wide = frame.selectExpr("1 kept", "*", "'x' starts")
+    assert sorted((r.doc_id or 0, r.text, r.kept, r.starts) for r in without_repeats(wide).collect())[-2:] == [(2, "", 1, "x"), (2, "short", 1, "x")]
 
 
 @pytest.mark.parametrize("seed", range(6))
