@@ -26,7 +26,10 @@ _KIND[list(b" \t\n\x0b\f\r")] = 0
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """Feature numbers of the words, runs of punctuation and pairs of them in a text."""
+    """Feature numbers of the words, runs of punctuation and pairs of them in a text.
+
+    Pairs of equal words also count together: a feature says in which tenth their share lies.
+    """
     data = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)
     kinds = np.zeros(len(data) + 2, np.int8)
     kinds[1:-1] = _KIND[data]
@@ -35,7 +38,8 @@ def ngrams(text: str | None) -> np.ndarray:
     inside = kinds[starts + 1] > 0
     words = span_hashes(data, starts[inside], ends[inside])
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])
-    return np.unique(np.concatenate([words, pairs]) % np.uint64(FEATURES)).astype(np.int64)
+    echo = np.ceil(10 * (words[:-1] == words[1:]).mean()) if len(pairs) else 0
+    return np.unique(np.concatenate([words, pairs, mix(np.array([echo], np.uint64))]) % np.uint64(FEATURES)).astype(np.int64)
 
 
 @dataclass

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from churnlens.llm.words import blank_words
 
 #: Rules by the bit that marks a failure; a rule's bit never changes, new rules go last.
-RULES: tuple[tuple[str, Column | Callable[[], Column]], ...] = (
+RULES: tuple[tuple[str, Callable[[], Column]], ...] = (
     ("few_words", lambda: F.col("n_words") < 50),
     ("repeated_words", lambda: 100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     ("symbols", lambda: 100 * F.col("n_symbols") > 10 * F.col("word_chars")),
     ("separated_cells", lambda: 100 * F.col("n_symbols") > 25 * F.col("n_words")),
-    ("duplicate_lines", lambda: 100 * F.col("n_dup_lines") > 30 * F.col("n_lines")),
+    ("duplicate_lines", lambda: 100 * F.col("n_dup_lines") > 60 * F.col("n_lines")),
     ("shouting", lambda: 100 * F.col("n_upper_words") > 50 * F.col("n_words")),
     ("long_words", lambda: F.col("word_chars") > 20 * F.col("n_words")),
 )

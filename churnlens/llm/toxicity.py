@@ -1,6 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell toxic examples from others.
+Texts are TF-IDF vectors over the terms - words and their first letters - that tell
+toxic examples from others.
 For each text the examples with the highest cosine are found exactly: an
 inverted index keeps, per term and block of examples, the largest weight in the
 block, and a block is opened only if these maxima allow a better example than
@@ -22,6 +23,14 @@ from pyspark.sql import functions as F
 from churnlens.llm.words import letter_words
 
 _WORD = re.compile(r"[^\W_]+")
+#: Words that begin with the same letters, so many, also share a term.
+_STEM = 5
+
+
+def _terms(text: Column) -> Column:
+    """The distinct words of a text and, marked by a tilde, their first letters."""
+    words = letter_words(text)
+    return F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(w, F.concat(F.substring(w, 1, _STEM), F.lit("~"))))))
 
 
 @dataclass
@@ -43,7 +52,8 @@ class ExampleIndex:
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Columns and unit-length weights of the text's known terms."""
-        counts = Counter(w for w in _WORD.findall(text.lower()) if w in self.terms)
+        words = _WORD.findall(text.lower())
+        counts = Counter(t for own in (words, (w[:_STEM] + "~" for w in words)) for t in own if t in self.terms)
         if not counts:
             return np.empty(0, int), np.empty(0)
         values = np.array([(1 + np.log(n)) * self.idf[w] for w, n in counts.items()])
@@ -92,7 +102,7 @@ def fit_examples(
 
     ``labelled`` has ``doc_id`` and ``toxic`` (0 or 1).  All labelled rows choose
     the ``vocabulary`` terms with the clearest difference between the classes,
-    each in 2 % of the toxic rows or more and in three times the share of others;
+    each in 2 % of the toxic rows or more and in 25 times the share of others;
     document frequencies are counted over all of ``docs``.  The calibration is
     fitted on the examples, each judged by the others.
     """
@@ -101,17 +111,21 @@ def fit_examples(
     )
     sizes = {r._toxic: r["count"] for r in known.groupBy("_toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    terms = known.select("_toxic", F.explode(F.array_distinct(letter_words(F.col("text")))).alias("term"))
-    seen = terms.groupBy("term").agg(F.sum("_toxic").alias("toxic"), F.sum(1 - F.col("_toxic")).alias("clean"))
+    # A long text has many words by chance, so it says less about each of them.
+    words = known.select("_toxic", _terms(F.col("text")).alias("words"))
+    terms = words.select("_toxic", F.least(F.lit(1.0), 300 / F.size("words")).alias("weight"), F.explode("words").alias("term"))
+    seen = terms.groupBy("term").agg(
+        F.sum(F.col("weight") * F.col("_toxic")).alias("toxic"), F.sum(F.col("weight") * (1 - F.col("_toxic"))).alias("clean")
+    )
     rates = [(F.col(name) + 0.5) / (total + 1.0) for name, total in (("toxic", toxic), ("clean", clean))]
     gap = (rates[0] - rates[1]) / F.sqrt(rates[0] / (toxic + 1) + rates[1] / (clean + 1))
-    clear = (gap > 3) & (rates[0] >= 0.02) & (rates[0] > 3 * rates[1])
+    clear = (gap > 3) & (rates[0] >= 0.02) & (rates[0] > 25 * rates[1])
     chosen = [r.term for r in seen.where(clear).select("term", gap.alias("gap")).orderBy(F.desc("gap"), "term").limit(vocabulary).collect()]
 
     frequency = dict.fromkeys(chosen, 0)
     if chosen:
         wanted = F.array(*map(F.lit, chosen))
-        words = docs.select(F.explode(F.array_intersect(letter_words(F.col("text")), wanted)).alias("term"))
+        words = docs.select(F.explode(F.array_intersect(_terms(F.col("text")), wanted)).alias("term"))
         frequency |= {r.term: r["count"] for r in words.groupBy("term").count().collect()}
     total = docs.count()
     idf = {w: float(np.log((total + 1) / (n + 1)) + 1) for w, n in frequency.items()}
