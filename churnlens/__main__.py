@@ -20,7 +20,7 @@ from churnlens.sources.tables import WAREHOUSE_DIR_KEY
 
 
 def job_names() -> list[str]:
-    return sorted(n[: -len("_job")] for n in dir(jobs) if n.endswith("_job"))
+    return sorted(n[: -len("_job")] for n in dir(jobs) if n.endswith("_job") and not n.startswith("_"))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -47,15 +47,10 @@ def sunday_week(c) -> Column:
 
 def hour_boundaries(a, b) -> Column:
     """Hour boundaries crossed from ``a`` to ``b`` (both truncated to the hour)."""
-    a = F.date_trunc("hour", _col(a).cast("timestamp_ntz"))
-    b = F.date_trunc("hour", _col(b).cast("timestamp_ntz"))
-    return F.timestamp_diff("HOUR", a, b)
-
-
-def int_mean(total, count) -> Column:
-    """Integer mean truncated toward zero; NULL when ``count`` is 0."""
-    total, count = _col(total), _col(count)
-    return F.when(count != 0, (total / count).cast("long"))
+    a, b = _col(a).cast("timestamp_ntz"), _col(b).cast("timestamp_ntz")
+    # Read off the text, so that no session time zone moves an hour.
+    hour = lambda c: F.substring(c.cast("string"), 12, 2).cast("long")
+    return F.datediff(b.cast("date"), a.cast("date")).cast("long") * 24 + hour(b) - hour(a)
 
 
 def monday_of_week(c) -> Column:

@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-INTEGER_TEXT = r"^-?\d+$"
-MONEY_TEXT = r"^-?\d+(\.\d+)?$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+INTEGER_TEXT = r"^-?\d+\z"
+MONEY_TEXT = r"^-?\d+(\.\d+)?\z"
 # Digits that decide rounding to cents: the integer part and at most three decimals.
 MONEY_ROUNDING_DIGITS = r"^(-?\d+(\.\d{1,3})?)"
 

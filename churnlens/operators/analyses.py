@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import date_key, month_diff, month_start
-from churnlens.operators.clean import CLEAN_ACCOUNTS_SQL, CLEAN_CHURN_EVENTS_SQL
+from churnlens.operators.clean import CLEAN_ACCOUNTS_SQL, CLEAN_CHURN_EVENTS_SQL, CLEAN_STEPS_SQL
 from churnlens.operators.customer360 import (
-    C360_STEPS_SQL,
     CHURN_STAGE_BANDS,
     CHURN_STAGE_NONE,
     CHURN_STAGE_OVER,
@@ -485,31 +484,10 @@ def feedback_term_counts(churn: DataFrame) -> DataFrame:
 # The same analyses in plain SQL (see churnlens.sqltext)
 # ---------------------------------------------------------------------------
 
-_STEPS = C360_STEPS_SQL + [s for s in FACT_STEPS_SQL if s[0] not in dict(C360_STEPS_SQL)]
 _AS_OF = f"DATE '{DEFAULT_AS_OF.isoformat()}'"
 
 
-def _summary_sql(group: str | None) -> str:
-    g = f"{group}, " if group else ""
-    tail = f" GROUP BY {group}" if group else ""
-    return f"""
-SELECT {g}accounts, churned_accounts,
-       CASE WHEN accounts > 0 THEN churned_accounts / accounts END AS churn_rate,
-       1 - CASE WHEN accounts > 0 THEN churned_accounts / accounts END AS retention_rate,
-       churned_arr, estimated_arr_churned
-FROM (SELECT {g}CAST(count(*) AS BIGINT) AS accounts,
-             CAST(count(*) FILTER (WHERE is_churned = 1) AS BIGINT) AS churned_accounts,
-             CAST(coalesce(sum(total_arr_amount) FILTER (WHERE is_churned = 1), 0) AS DECIMAL(30,2)) AS churned_arr,
-             CAST(coalesce(sum(estimated_arr_churned), 0) AS DECIMAL(38,2)) AS estimated_arr_churned
-      FROM customer_360_account{tail})
-"""
-
-
-CHURN_SUMMARY_SQL = with_steps(C360_STEPS_SQL, _summary_sql(None))
-CHURN_BY_PLAN_TIER_SQL = with_steps(C360_STEPS_SQL, _summary_sql("account_plan_tier"))
-CHURN_BY_COUNTRY_SQL = with_steps(C360_STEPS_SQL, _summary_sql("country"))
-
-CHURN_DRIVERS_BY_STAGE_SQL = with_steps(C360_STEPS_SQL, f"""
+CHURN_DRIVERS_BY_STAGE_SQL = with_steps(CLEAN_STEPS_SQL, f"""
 SELECT churn_category, reason_code, accounts, accounts / sum(accounts) OVER (PARTITION BY churn_category) AS share,
        CAST(dense_rank() OVER (PARTITION BY churn_category ORDER BY accounts DESC) AS INTEGER) AS reason_rank
 FROM (
@@ -524,7 +502,7 @@ FROM (
 )
 """)
 
-COHORT_RETENTION_SQL = with_steps(C360_STEPS_SQL, f"""
+COHORT_RETENTION_SQL = with_steps(CLEAN_STEPS_SQL, f"""
 SELECT c.cohort_month, CAST(k.age AS INTEGER) AS age_months, c.size AS cohort_size,
        CAST(c.size - (SELECT count(*) FROM members m WHERE m.cohort_month = c.cohort_month
                       AND m.churn_date IS NOT NULL AND greatest({mdiff_sql('m.cohort_month', 'm.churn_date')}, 0) <= k.age)
@@ -540,43 +518,7 @@ FROM (SELECT cohort_month, CAST(count(*) AS BIGINT) AS size FROM members GROUP B
   GROUP BY 1) cs ON cs.account_id = a.account_id WHERE a.signup_date IS NOT NULL
 ), """, 1)
 
-COHORT_REVENUE_CONCENTRATION_SQL = with_steps(C360_STEPS_SQL, """
-SELECT cohort_bucket, accounts, total_arr, churned_arr,
-       CASE WHEN sum(total_arr) OVER () <> 0 THEN total_arr / sum(total_arr) OVER () END AS arr_share,
-       CASE WHEN sum(churned_arr) OVER () <> 0 THEN churned_arr / sum(churned_arr) OVER () END AS churned_arr_share
-FROM (SELECT cohort_bucket, CAST(count(*) AS BIGINT) AS accounts,
-             CAST(coalesce(sum(total_arr_amount), 0) AS DECIMAL(30,2)) AS total_arr,
-             CAST(coalesce(sum(total_arr_amount) FILTER (WHERE is_churned = 1), 0) AS DECIMAL(30,2)) AS churned_arr
-      FROM customer_360_account GROUP BY 1)
-""")
-
-RISK_VS_CHURN_SQL = with_steps(C360_STEPS_SQL, """
-SELECT risk_level, accounts, churned_accounts, churned_accounts / accounts AS churn_rate,
-       CASE WHEN sum(churned_accounts) OVER () > 0 THEN churned_accounts / sum(churned_accounts) OVER () END
-         AS churn_share
-FROM (SELECT risk_level, CAST(count(*) AS BIGINT) AS accounts,
-             CAST(count(*) FILTER (WHERE is_churned = 1) AS BIGINT) AS churned_accounts
-      FROM customer_360_account GROUP BY 1)
-""")
-
-SUPPORT_BY_CHURN_STAGE_SQL = with_steps(C360_STEPS_SQL, """
-SELECT churn_category, CAST(count(*) AS BIGINT) AS accounts,
-       CAST(count(*) FILTER (WHERE total_tickets > 0) AS BIGINT) AS accounts_with_tickets,
-       CAST(sum(total_tickets) AS BIGINT) AS total_tickets,
-       CAST(sum(high_priority_tickets) AS BIGINT) AS high_priority_tickets,
-       CAST(avg(avg_resolution_days) FILTER (WHERE total_tickets > 0) AS DOUBLE) AS mean_resolution_days
-FROM customer_360_account GROUP BY 1
-""")
-
-RECOVERABLE_ARR_SQL = with_steps(C360_STEPS_SQL, """
-SELECT account_plan_tier, churned_accounts, churned_arr,
-       CAST(round(churned_arr * 0.05, 2) AS DECIMAL(30,2)) AS recoverable_arr
-FROM (SELECT account_plan_tier, CAST(count(*) AS BIGINT) AS churned_accounts,
-             CAST(coalesce(sum(total_arr_amount), 0) AS DECIMAL(30,2)) AS churned_arr
-      FROM customer_360_account WHERE is_churned = 1 GROUP BY 1)
-""")
-
-RECURRING_REVENUE_TREND_SQL = with_steps(_STEPS, """
+RECURRING_REVENUE_TREND_SQL = with_steps(FACT_STEPS_SQL, """
 SELECT m.date_key, m.active_accounts, m.active_subscriptions, m.total_mrr, p.total_mrr AS prev_total_mrr,
        CAST(m.total_mrr - p.total_mrr AS DECIMAL(21,2)) AS mrr_change,
        m.active_accounts - p.active_accounts AS account_change
@@ -589,7 +531,7 @@ monthly AS (SELECT date_key, CAST(count(DISTINCT account_id) AS BIGINT) AS activ
             FROM fact_subscription_revenue GROUP BY 1)
 SELECT m.date_key""", 1)
 
-MRR_MOVEMENT_BRIDGE_SQL = with_steps(_STEPS, """
+MRR_MOVEMENT_BRIDGE_SQL = with_steps(FACT_STEPS_SQL, """
 SELECT k.date_key,
        CAST(coalesce((SELECT sum(coalesce(mrr_amount, 0)) FROM fact_subscription_revenue r WHERE r.date_key = k.prev_key), 0)
             AS DECIMAL(20,2)) AS opening_mrr,
@@ -607,7 +549,7 @@ FROM (SELECT DISTINCT date_key,
       FROM fact_subscription_revenue) k
 """)
 
-MONTHLY_CHURN_RATE_SQL = with_steps(_STEPS, """
+MONTHLY_CHURN_RATE_SQL = with_steps(FACT_STEPS_SQL, """
 SELECT date_key, active_accounts, churned_accounts,
        CASE WHEN active_accounts > 0 THEN churned_accounts / active_accounts END AS churn_rate
 FROM (SELECT date_key, CAST(count(*) FILTER (WHERE has_active_subscription = 1) AS BIGINT) AS active_accounts,
@@ -615,12 +557,12 @@ FROM (SELECT date_key, CAST(count(*) FILTER (WHERE has_active_subscription = 1)
       FROM fact_account_monthly GROUP BY 1)
 """)
 
-HEALTH_SCORE_DISTRIBUTION_SQL = with_steps(_STEPS, """
+HEALTH_SCORE_DISTRIBUTION_SQL = with_steps(FACT_STEPS_SQL, """
 SELECT date_key, health_score, accounts, accounts / sum(accounts) OVER (PARTITION BY date_key) AS share
 FROM (SELECT date_key, health_score, CAST(count(*) AS BIGINT) AS accounts FROM fact_customer_health GROUP BY 1, 2)
 """)
 
-HEALTH_DETERIORATION_ALERTS_SQL = with_steps(_STEPS, """
+HEALTH_DETERIORATION_ALERTS_SQL = with_steps(FACT_STEPS_SQL, """
 SELECT account_id, date_key, previous_score, health_score, previous_score - health_score AS score_drop
 FROM (SELECT account_id, date_key, health_score,
              lag(health_score) OVER (PARTITION BY account_id ORDER BY date_key) AS previous_score
@@ -628,7 +570,7 @@ FROM (SELECT account_id, date_key, health_score,
 WHERE previous_score - health_score >= 40
 """)
 
-FEATURE_ADOPTION_VS_CHURN_SQL = with_steps(C360_STEPS_SQL, """
+FEATURE_ADOPTION_VS_CHURN_SQL = with_steps(CLEAN_STEPS_SQL, """
 SELECT feature_name, adopters, churned_adopters, non_adopters, churned_non_adopters,
        CASE WHEN adopters > 0 THEN churned_adopters / adopters END AS adopter_churn_rate,
        CASE WHEN non_adopters > 0 THEN churned_non_adopters / non_adopters END AS non_adopter_churn_rate
@@ -650,7 +592,7 @@ FROM (
 )
 """)
 
-TENURE_SURVIVAL_CURVE_SQL = with_steps(C360_STEPS_SQL, f"""
+TENURE_SURVIVAL_CURVE_SQL = with_steps(CLEAN_STEPS_SQL, f"""
 SELECT tenure_month, at_risk, churned, censored,
        exp(sum(ln(CASE WHEN at_risk > 0 AND churned < at_risk THEN 1 - churned / at_risk
                        WHEN at_risk > 0 THEN 1e-300 ELSE 1 END)) OVER (ORDER BY tenure_month)) AS survival
@@ -670,7 +612,7 @@ FROM (
   WHERE a.signup_date IS NOT NULL AND a.signup_date <= {_AS_OF}
 ), """, 1)
 
-TRIAL_CONVERSION_BY_COHORT_SQL = with_steps(C360_STEPS_SQL, f"""
+TRIAL_CONVERSION_BY_COHORT_SQL = with_steps(CLEAN_STEPS_SQL, f"""
 SELECT cohort_month, CAST(count(*) AS BIGINT) AS trial_accounts,
        CAST(count(*) FILTER (WHERE converted) AS BIGINT) AS converted_accounts,
        count(*) FILTER (WHERE converted) / count(*) AS conversion_rate
@@ -683,7 +625,7 @@ FROM (
 ) GROUP BY 1
 """)
 
-SUPPORT_RESOLUTION_BY_PRIORITY_SQL = with_steps(C360_STEPS_SQL, f"""
+SUPPORT_RESOLUTION_BY_PRIORITY_SQL = with_steps(CLEAN_STEPS_SQL, f"""
 SELECT priority, {month_start_sql('submitted_at')} AS month_start, CAST(count(*) AS BIGINT) AS tickets,
        CAST(count(closed_at) AS BIGINT) AS closed_tickets,
        CAST(count(*) FILTER (WHERE escalation_flag) AS BIGINT) AS escalated,
@@ -693,7 +635,7 @@ SELECT priority, {month_start_sql('submitted_at')} AS month_start, CAST(count(*)
 FROM clean_support_tickets GROUP BY 1, 2
 """)
 
-TOP_FEATURES_BY_TIER_SQL = with_steps(C360_STEPS_SQL, """
+TOP_FEATURES_BY_TIER_SQL = with_steps(CLEAN_STEPS_SQL, """
 SELECT plan_tier, CAST(feature_rank AS INTEGER) AS feature_rank, feature_name, total_usage_count FROM (
   SELECT plan_tier, feature_name, total_usage_count,
          row_number() OVER (PARTITION BY plan_tier ORDER BY total_usage_count DESC, feature_name) AS feature_rank
@@ -703,7 +645,7 @@ SELECT plan_tier, CAST(feature_rank AS INTEGER) AS feature_rank, feature_name, t
 ) WHERE feature_rank <= 5
 """)
 
-REACTIVATED_ACCOUNTS_SQL = with_steps(C360_STEPS_SQL, """
+REACTIVATED_ACCOUNTS_SQL = with_steps(CLEAN_STEPS_SQL, """
 SELECT * FROM (
   SELECT account_id, CAST(count(*) AS BIGINT) AS churn_events,
          CAST(count(*) FILTER (WHERE is_reactivation) AS BIGINT) AS reactivation_events,
@@ -712,7 +654,7 @@ SELECT * FROM (
 ) WHERE churn_events > 1 OR reactivation_events > 0
 """)
 
-REFUND_BY_REASON_SQL = with_steps(C360_STEPS_SQL, """
+REFUND_BY_REASON_SQL = with_steps(CLEAN_STEPS_SQL, """
 SELECT reason_code, CAST(year(churn_date) AS INTEGER) AS churn_year, CAST(count(*) AS BIGINT) AS events,
        CAST(count(*) FILTER (WHERE refund_amount_usd > 0) AS BIGINT) AS refunded_events,
        CAST(coalesce(sum(refund_amount_usd), 0) AS DECIMAL(20,2)) AS total_refund,
@@ -720,7 +662,7 @@ SELECT reason_code, CAST(year(churn_date) AS INTEGER) AS churn_year, CAST(count(
 FROM clean_churn_events GROUP BY 1, 2
 """)
 
-FEEDBACK_TERM_COUNTS_SQL = with_steps(C360_STEPS_SQL, """
+FEEDBACK_TERM_COUNTS_SQL = with_steps(CLEAN_STEPS_SQL, """
 SELECT reason_code, term, CAST(count(DISTINCT churn_event_id) AS BIGINT) AS events,
        CAST(count(*) AS BIGINT) AS occurrences
 FROM (SELECT churn_event_id, reason_code,
@@ -785,7 +727,7 @@ def churn_reason_mix_by_tier(accounts: DataFrame, churn: DataFrame) -> DataFrame
     )
 
 
-NET_REVENUE_RETENTION_SQL = with_steps(_STEPS, """
+NET_REVENUE_RETENTION_SQL = with_steps(FACT_STEPS_SQL, """
 SELECT CAST(strftime(b.m, '%Y%m%d') AS INTEGER) AS date_key, CAST(count(*) AS BIGINT) AS base_accounts,
        CAST(sum(b.mrr) AS DECIMAL(30,2)) AS base_mrr,
        CAST(sum(coalesce(c.mrr, 0)) AS DECIMAL(30,2)) AS retained_mrr,
@@ -801,7 +743,7 @@ am AS (SELECT account_id, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS
        FROM fact_subscription_revenue WHERE account_id IS NOT NULL GROUP BY 1, 2)
 SELECT CAST(strftime(b.m""", 1)
 
-CHURN_REASON_MIX_BY_TIER_SQL = with_steps(C360_STEPS_SQL, f"""
+CHURN_REASON_MIX_BY_TIER_SQL = with_steps(CLEAN_STEPS_SQL, f"""
 SELECT account_plan_tier, churn_category, reason_code, accounts,
        accounts / sum(accounts) OVER (PARTITION BY account_plan_tier, churn_category) AS share
 FROM (

@@ -17,6 +17,7 @@ from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     CountVectorizer,
+    HashingTF,
     IDF,
     IndexToString,
     OneHotEncoder,
@@ -250,7 +251,7 @@ def reason_pipeline() -> Pipeline:
         StringIndexer(inputCol="reason_code", outputCol="label"),
         RegexTokenizer(inputCol="feedback_text", outputCol="tokens", pattern=TERM_SEPARATOR, gaps=True,
                        toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=2.0),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=2**20),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                            maxIter=200, family="multinomial"),
@@ -327,7 +328,7 @@ def churn_feedback_topics(churn: DataFrame, tickets: DataFrame, k: int = 5, top_
         RegexTokenizer(inputCol="feedback_text", outputCol="tokens", pattern=TERM_SEPARATOR, gaps=True,
                        toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="terms"),
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=2.0),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1, minDF=1.0),
         LDA(k=k, maxIter=30, seed=SEED, optimizer="online", featuresCol="features"),
     ])
     model = pipeline.fit(events)
@@ -344,7 +345,8 @@ def churn_feedback_topics(churn: DataFrame, tickets: DataFrame, k: int = 5, top_
         F.col("t.termWeights").alias("term_weight"),
     )
     terms = described.join(vocab, "term_index").drop("term_index")
-    assigned = model.transform(events).select(
+    # Feedback without any term belongs to no topic.
+    assigned = model.transform(events).where(F.size("terms") > 0).select(
         "account_id", F.array_position(
             vector_to_array("topicDistribution"), F.array_max(vector_to_array("topicDistribution"))
         ).cast("int").alias("_pos")

@@ -11,8 +11,8 @@ its inputs:
 * **SCD2 history** sorts each key's distinct rows by extract time and opens a
   new version whenever an attribute changes, closing the previous one.
 * **Additive fact** sums usage per natural key (subscription, feature, beta
-  flag, day).  Sums are commutative; replays are prevented by a ledger of
-  merged extract ids.  Only the months a batch touches are rewritten.
+  flag, day) and batch.  Each batch's sums lie in a folder of their own, which a
+  replay overwrites; the fact adds them up.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from churnlens.operators.dimensions import dim_feature
 from churnlens.operators.facts import FACT_FEATURE_USAGE_SQL
 from churnlens.operators.load import LOAD_STEPS_SQL
 from churnlens.settings import DEFAULT_CALENDAR, as_date
-from churnlens.sources.tables import checkpoint_root
 from churnlens.sqltext import with_steps
 
 
@@ -74,62 +73,37 @@ def account_history_scd2(loaded_accounts: DataFrame) -> DataFrame:
 NATURAL_KEY = ["subscription_id", "feature_name", "is_beta_feature", "usage_date"]
 
 
-def extract_id(c="extracted_at"):
-    """Extracts are identified by the day they were exported."""
-    return F.to_date(F.col(c) if isinstance(c, str) else c)
-
-
-def usage_daily_sums(clean_usage_with_extract: DataFrame) -> DataFrame:
-    """Usage summed per natural key; ``usage_month`` is kept for partitioning."""
-    return clean_usage_with_extract.groupBy(*NATURAL_KEY).agg(
+def usage_daily_sums(usage: DataFrame, *more: str) -> DataFrame:
+    """Usage summed per natural key and the columns in ``more``."""
+    return usage.groupBy(*NATURAL_KEY, *more).agg(
         F.sum("usage_count").cast("bigint").alias("usage_count"),
         F.sum("usage_duration_secs").cast("bigint").alias("usage_duration_secs"),
         F.sum("error_count").cast("bigint").alias("error_count"),
-    ).withColumn("usage_month", F.trunc("usage_date", "month"))
+    )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+def merge_usage_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str) -> None:
+    """Merge clean usage rows into the additive store at ``store`` as batch ``batch_id``.
+
+    The caller names batches; merging an id again replaces what it held.
+    """
+    merge_usage_batches(spark, store, batch.withColumn("batch_id", F.lit(batch_id)))
 
 
-def merge_usage_batch(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
-    """Merge clean usage rows (with ``extracted_at``) into the additive store at ``store``.
+def merge_usage_batches(spark: SparkSession, store: str, usage: DataFrame) -> None:
+    """Merge clean usage rows that carry the ``batch_id`` they belong to.
 
-    Rows of extracts already recorded in ``<store>/ledger`` are skipped, so a
-    replayed batch is never counted twice.  Existing sums of the months the
-    batch touches are added to the batch's sums and those months alone are
-    rewritten (dynamic partition overwrite).  Returns the ledger rows written.
+    The sums of each batch are stored in a folder of its own, which is also the only
+    record that the batch was merged.  A replay overwrites that folder, so it never
+    counts twice, and a run that stops half-way is mended by running it again.
     """
-    ledger_path, sums_path = f"{store}/ledger", f"{store}/sums"
-    batch = batch.withColumn("extract_id", extract_id())
-    ledger = _read_or_none(spark, ledger_path)
-    if ledger is not None:
-        batch = batch.join(ledger.select("extract_id").distinct(), "extract_id", "left_anti")
-    fresh = usage_daily_sums(batch)
-    existing = _read_or_none(spark, sums_path)
-    if existing is not None:
-        months = fresh.select("usage_month").distinct()
-        touched = existing.join(months, "usage_month", "left_semi").select(*fresh.columns)
-        fresh = touched.unionByName(fresh).groupBy(*NATURAL_KEY, "usage_month").agg(
-            F.sum("usage_count").cast("bigint").alias("usage_count"),
-            F.sum("usage_duration_secs").cast("bigint").alias("usage_duration_secs"),
-            F.sum("error_count").cast("bigint").alias("error_count"),
-        )
-    # Materialise before overwriting the months it was read from.
-    checkpoint_root(spark)
-    merged = fresh.checkpoint()
+    sums = usage_daily_sums(usage, "batch_id")
     (
-        merged.write.mode("overwrite")
+        sums.hint("rebalance", "batch_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("usage_month")
-        .parquet(sums_path)
+        .partitionBy("batch_id")
+        .parquet(f"{store}/batches")
     )
-    merged_ids = batch.groupBy("extract_id").agg(F.count(F.lit(1)).alias("rows"))
-    merged_ids.write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(ledger_path)
 
 
 def usage_fact_from_store(spark: SparkSession, store: str, calendar=DEFAULT_CALENDAR) -> DataFrame:
@@ -138,7 +112,7 @@ def usage_fact_from_store(spark: SparkSession, store: str, calendar=DEFAULT_CALE
     Surrogate feature keys are attached at read time from all merged pairs,
     so a feature first seen in a late batch never renumbers stored rows.
     """
-    sums = spark.read.parquet(f"{store}/sums")
+    sums = usage_daily_sums(spark.read.parquet(f"{store}/batches"))
     features = dim_feature(sums.select("feature_name", "is_beta_feature"))
     start, end = (as_date(d) for d in calendar)
     kept = sums.filter(F.col("feature_name").isNotNull() & F.col("usage_date").between(F.lit(start), F.lit(end)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import analyses, customer360, dimensions, facts, quality, usage
 from churnlens.operators.clean import CLEANERS
@@ -460,14 +461,13 @@ def warehouse_refresh_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT, as_of=DE
 
 def _upsert_job(spark, data_dir, feed, table, key, loaded_at):
     from churnlens.operators.snapshots import upsert_latest
-    from churnlens.plans.warehouse import new_run_id
-    from churnlens.sources.tables import read_latest_version, write_version
+    from churnlens.sources.tables import read_latest
 
     root = source_root(spark, data_dir)
     loader = LOADERS[feed][1]
     batch = loader(read_staged(spark, data_dir, feed), loaded_at)
-    merged = upsert_latest(read_latest_version(spark, root, table), batch, key)
-    return write_version(merged, root, table, new_run_id())
+    merged = upsert_latest(read_latest(spark, root, table), batch, key)
+    return write_table(merged, root, table)
 
 
 def account_snapshot_upsert_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT):
@@ -489,13 +489,14 @@ def account_history_scd2_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT):
 
 
 def fact_feature_usage_incremental_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT, calendar=DEFAULT_CALENDAR):
-    """Merge every not-yet-merged usage extract into the additive daily usage fact."""
+    """Merge the usage extracts, a batch per calendar month of export, into the additive daily usage fact."""
     from churnlens.operators.clean import clean_feature_usage
-    from churnlens.operators.snapshots import merge_usage_batch, usage_fact_from_store
+    from churnlens.operators.snapshots import merge_usage_batches, usage_fact_from_store
 
     store = f"{source_root(spark, data_dir)}/fact_feature_usage_incremental"
     raw = LOADERS["stg_feature_usage"][1](read_staged(spark, data_dir, "stg_feature_usage"), loaded_at)
-    merge_usage_batch(spark, store, clean_feature_usage(raw, keep_extracted_at=True))
+    usage = clean_feature_usage(raw, keep_extracted_at=True)
+    merge_usage_batches(spark, store, usage.withColumn("batch_id", F.substring(F.col("extracted_at").cast("string"), 1, 7)))
     return usage_fact_from_store(spark, store, calendar)
 
 

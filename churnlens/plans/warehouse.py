@@ -15,8 +15,6 @@ decision for the operator, not for this job.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,7 +28,7 @@ from churnlens.operators.clean import CLEANERS
 from churnlens.operators.quality import constraint_violations, null_profile
 from churnlens.plans.layers import CleanLayer, raw_layer, staged
 from churnlens.settings import DEFAULT_AS_OF, DEFAULT_CALENDAR, DEFAULT_LOADED_AT
-from churnlens.sources.tables import publish_views, row_counts, write_table
+from churnlens.sources.tables import new_version, publish_views, read_if_present, read_table, row_counts, write_table
 
 RAW_TABLES = ["raw_accounts", "raw_subscriptions", "raw_churn_events", "raw_feature_usage", "raw_support_tickets"]
 CLEAN_TABLES = ["clean_accounts", "clean_subscriptions", "clean_churn_events", "clean_feature_usage",
@@ -152,16 +150,10 @@ def publish_customer_360(clean: CleanLayer, as_of=DEFAULT_AS_OF) -> dict[str, Da
     return views
 
 
-def new_run_id() -> str:
-    """A run id that sorts by start time and never collides."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-
-
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """The newest run recorded in the manifest, or None before the first refresh."""
-    try:
-        manifest = spark.read.parquet(f"{root}/manifest")
-    except Exception:
+    manifest = read_if_present(spark, f"{root}/manifest")
+    if manifest is None:
         return None
     row = manifest.agg(F.max("run_id").alias("r")).first()
     return row["r"] if row else None
@@ -172,7 +164,7 @@ def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     run = latest_run(spark, root)
     if run is None:
         raise FileNotFoundError(f"no finished warehouse refresh under {root}")
-    return spark.read.parquet(f"{root}/runs/{run}/{name}")
+    return read_table(spark, f"{root}/runs/{run}", name)
 
 
 def refresh_warehouse(
@@ -190,7 +182,7 @@ def refresh_warehouse(
     the tables.  The two Customer 360 views are stored as tables of the run and
     published under their names.
     """
-    run_id = run_id or new_run_id()
+    run_id = run_id or new_version()
     run_root = f"{root.rstrip('/')}/runs/{run_id}"
     feeds = staged(spark, data_dir)
     write_table(null_profile(feeds), run_root, "null_profile")

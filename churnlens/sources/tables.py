@@ -3,13 +3,19 @@
 Tables live under one root folder, one sub-folder per table.  The root is
 taken from the session: ``churnlens.warehouse.dir`` if set, else Spark's own
 ``spark.sql.warehouse.dir``, which on a cluster names shared storage.
-Every write replaces a table in full, so reruns never append.
+Every write adds a complete new version of a table and then records it in the
+table's pointer, so readers never see half a write, and DataFrames that still read
+an earlier version keep working.  Old versions are kept; removing them is up to the
+operator of the warehouse.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_DIR_KEY = "churnlens.warehouse.dir"
@@ -46,27 +52,58 @@ def write_table(
     name: str,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace table ``name`` under ``root`` with ``df`` and return the table read back.
+    """Make ``df`` the newest version of table ``name`` under ``root`` and return that version read back.
 
     Reading back means downstream steps start from the stored files, which cuts
     the lineage and lets a lost executor be recovered from storage.
     """
-    path = table_path(root, name)
+    version = new_version()
+    path = f"{table_path(root, name)}/versions/{version}"
     if partition_by:
         # Rebalance on the partition columns: each partition value is written by a
         # few evenly sized tasks (AQE splits large ones), not by every task.
-        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").format("parquet")
+        writer = df.hint("rebalance", *partition_by).write.format("parquet")
         writer = writer.partitionBy(*partition_by)
     else:
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = df.write.format("parquet")
     writer.save(path)
+    pointer = df.sparkSession.createDataFrame([(version,)], "version string").coalesce(1)
+    pointer.write.mode("append").parquet(f"{table_path(root, name)}/pointer")
     stored = df.sparkSession.read.parquet(path)
     # Partition columns come back last; restore the declared column order.
     return stored.select(*df.columns)
 
 
+def new_version() -> str:
+    """A version name that sorts by time and never repeats."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files under ``path``, or None if there is no such path; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The newest version of a table, or None if it was never written."""
+    pointer = read_if_present(spark, f"{table_path(root, name)}/pointer")
+    if pointer is None:
+        return None
+    version = pointer.agg({"version": "max"}).first()[0]
+    return spark.read.parquet(f"{table_path(root, name)}/versions/{version}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """The newest version of a table, which must exist."""
+    table = read_latest(spark, root, name)
+    if table is None:
+        raise FileNotFoundError(f"no table {name} under {root}")
+    return table
 
 
 def publish_views(views: dict[str, DataFrame]) -> list[str]:
@@ -90,32 +127,3 @@ def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def write_version(df: DataFrame, root: str, name: str, version: str) -> DataFrame:
-    """Add ``df`` as version ``version`` of table ``name`` and return that version read back.
-
-    Versions are partitions ``v=<version>`` appended under ``<root>/<name>``;
-    earlier versions stay readable while a new one is written, and a failed
-    write leaves no committed version behind.
-    """
-    from pyspark.sql import functions as F
-
-    path = table_path(root, name)
-    df.withColumn("v", F.lit(version)).write.mode("append").partitionBy("v").parquet(path)
-    return df.sparkSession.read.parquet(f"{path}/v={version}").select(*df.columns)
-
-
-def read_latest_version(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The newest version of a versioned table, or None when it has none yet."""
-    from pyspark.sql import functions as F
-
-    path = table_path(root, name)
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
-        return None
-    latest = versions.agg(F.max("v").alias("v")).first()["v"]
-    if latest is None:
-        return None
-    return spark.read.parquet(f"{path}/v={latest}")

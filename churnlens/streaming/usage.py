@@ -25,6 +25,7 @@ from churnlens.functions.parsing import normalise
 from churnlens.operators.customer360 import HIGH_PRIORITIES
 from churnlens.operators.load import load_feature_usage, load_support_tickets
 from churnlens.sources.staging import staged_schema
+from churnlens.sources.tables import read_if_present
 
 
 def read_landing(spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -150,11 +151,13 @@ def escalation_alerts(spark: SparkSession, state: str, min_tickets: int = 3) ->
 def emit_new_alerts(spark: SparkSession, state: str, alerts_table: str, min_tickets: int = 3) -> DataFrame:
     """Append alerts not emitted before to ``alerts_table``; each alert is emitted once."""
     current = escalation_alerts(spark, state, min_tickets).select("account_id", "week_start")
-    try:
-        emitted = spark.read.parquet(alerts_table).select("account_id", "week_start")
-        fresh = current.join(emitted, ["account_id", "week_start"], "left_anti")
-    except Exception:
+    emitted = read_if_present(spark, alerts_table)
+    if emitted is None:
         fresh = current
+    else:
+        # Tickets without an account form an alert of their own, also emitted once.
+        same = [current[c].eqNullSafe(emitted[c]) for c in ("account_id", "week_start")]
+        fresh = current.join(emitted, same, "left_anti")
     fresh.withColumn("emitted_at", F.current_timestamp().cast("timestamp_ntz")).write.mode("append").parquet(
         alerts_table
     )

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import dimensions, facts, snapshots
 from churnlens.operators.clean import clean_accounts, clean_feature_usage, latest_version
 from churnlens.operators.load import load_accounts, load_feature_usage
 from churnlens.sources.staging import read_staged
+from churnlens.sources.tables import read_latest, write_table
 from tests.compare import normalise_rows
 from tests.conftest import staged_frame
 
@@ -56,15 +58,28 @@ def test_additive_fact_any_batching(spark, scratch_dir):
     raw = load_feature_usage(read_staged(spark, _data(), "stg_feature_usage"))
     usage = clean_feature_usage(raw, keep_extracted_at=True)
     expected = _rows(facts.fact_feature_usage(clean_feature_usage(raw), dimensions.dim_feature(clean_feature_usage(raw))))
-    cut = F.col("extracted_at") < "2024-06-01"
-    for order in ([usage.filter(cut), usage.filter(~cut)], [usage.filter(~cut), usage.filter(cut)]):
+    # The second cut parts the rows of every single export day.
+    for cut in (F.col("extracted_at") < "2024-06-01", F.xxhash64("subscription_id", "usage_count") % 2 == 0):
         store = os.path.join(scratch_dir, uuid.uuid4().hex)
-        for batch in order:
-            snapshots.merge_usage_batch(spark, store, batch)
-        snapshots.merge_usage_batch(spark, store, order[0])
+        snapshots.merge_usage_batch(spark, store, usage.filter(~cut), "late")
+        snapshots.merge_usage_batch(spark, store, usage.filter(cut), "early")
+        snapshots.merge_usage_batch(spark, store, usage.filter(~cut), "late")
         assert _rows(snapshots.usage_fact_from_store(spark, store)) == expected
 
 
+def test_unreadable_tables_are_no_missing_tables(spark, scratch_dir):
+    assert read_latest(spark, scratch_dir, "t") is None
+    write_table(spark.range(3), scratch_dir, "t")
+    first = read_latest(spark, scratch_dir, "t")
+    write_table(spark.range(5), scratch_dir, "t")
+    assert (first.count(), read_latest(spark, scratch_dir, "t").count()) == (3, 5)
+    os.makedirs(f"{scratch_dir}/broken/pointer")
+    with open(f"{scratch_dir}/broken/pointer/part-0.parquet", "w") as file:
+        file.write("made up to be unreadable")
+    with pytest.raises(Exception, match="(?i)parquet|read"):
+        read_latest(spark, scratch_dir, "broken")
+
+
 def test_clean_accounts_one_row_per_id(spark):
     cleaned = clean_accounts(load_accounts(read_staged(spark, _data("odd"), "stg_accounts")))
     assert cleaned.count() == cleaned.select("account_id").distinct().count()

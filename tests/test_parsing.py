@@ -59,3 +59,24 @@ def test_money(spark):
 def test_trim_keeps_tabs(spark):
     got = _one(spark, trim_spaces, ["  a  ", "\ta\t", None])
     assert got == ["a", "\ta\t", None]
+
+
+def test_a_line_break_ends_no_value(spark):
+    from churnlens.functions import parsing
+
+    row = spark.createDataFrame([("12\n", "2023-01-01\n", "1.50\n")], "n string, d string, m string").select(
+        parsing.parse_int("n"), parsing.parse_date("d"), parsing.parse_money("m")
+    ).first()
+    assert tuple(row) == (None, None, None)
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    from churnlens.functions.dates import hour_boundaries
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = spark.sql("select date'2023-03-12' a, timestamp_ntz'2023-03-12 02:30:00' b").select(hour_boundaries("a", "b")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == 2

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnlens.plans import jobs, warehouse
 from tests.compare import normalise_rows
@@ -63,9 +62,10 @@ def test_monthly_facts_are_partitioned(spark, scratch_dir):
     root = os.path.join(scratch_dir, "warehouse")
     warehouse.refresh_warehouse(spark, _data(), root)
     run = warehouse.latest_run(spark, root)
-    health = spark.read.parquet(f"{root}/runs/{run}/fact_customer_health")
-    assert health.filter((F.col("year") == 2024) & (F.col("month") == 3)).count() > 0
-    assert os.path.isdir(f"{root}/runs/{run}/fact_customer_health/year=2024/month=3")
+    versions = f"{root}/runs/{run}/fact_customer_health/versions"
+    [version] = os.listdir(versions)
+    assert os.path.isdir(f"{versions}/{version}/year=2024/month=3")
+    assert warehouse.current_table(spark, root, "fact_customer_health").filter("date_key between 20240301 and 20240331").count() > 0
 
 
 def test_grains_are_unique(spark):
@@ -109,4 +109,5 @@ def test_runner_lists_every_job():
     from churnlens.__main__ import job_names
 
     names = job_names()
-    assert "risk_vs_churn" in names and "warehouse_refresh" in names and len(names) >= 90
+    assert "risk_vs_churn" in names and "warehouse_refresh" in names and len(names) >= 87
+    assert not any(n.startswith("_") for n in names)
