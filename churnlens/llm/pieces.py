@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,9 @@ from churnlens.llm.hashing import mix
 
 SPACE = "▁"
 #: Words remembered by each Python worker.
-_REMEMBERED = 500_000
+_REMEMBERED = 400_000
+#: Texts encoded at once, so that few token lists are held as Python numbers.
+_TOGETHER = 500
 #: Words longer than this are cut one by one, in time nearly proportional to their length.
 _LONG = 40
 #: A word with the blanks in front of it; no piece reaches from a word into the next blank.
@@ -45,7 +48,7 @@ class Pieces:
     unknown: int = 0
     bytes_at: int | None = None
     merges: bool = True
-    known: dict[str, list[int]] = field(default_factory=dict, repr=False)
+    known: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         ids = np.flatnonzero(self.usable)
@@ -53,6 +56,9 @@ class Pieces:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids_of):
             raise ValueError("pieces that reach from a word into the next blank are not supported")
         self.longest = max(map(len, self.ids_of), default=1)
+        self.spelt = [p.encode("utf-8", "surrogatepass") for p in self.pieces]
+        if self.bytes_at is not None:
+            self.spelt[self.bytes_at : self.bytes_at + 256] = [bytes([b]) for b in range(256)]
         hashes = np.array([_text_hash(self.pieces[i]) for i in ids], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], ids[order]
@@ -79,24 +85,18 @@ class Pieces:
             for start in range(0, len(words), 4096):
                 part = words[start : start + 4096]
                 if size > _LONG:
-                    cut = [self._cut_long(w) for w in part]
+                    cut = [tuple(self._cut_long(w)) for w in part]
                 elif self.merges:
                     cut = self._merge(part, size)
                 else:
                     cut = self._viterbi(part, size)
                 self.known.update(zip(part, cut, strict=True))
-        known = self.known
-        return [self._joined([i for w in own for i in known[w]]) for own in units]
+        return [self._joined(list(chain.from_iterable(map(self.known.__getitem__, own)))) for own in units]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that ``ids`` stand for."""
-        out = bytearray()
-        for i in ids:
-            if self.bytes_at is not None and self.bytes_at <= i < self.bytes_at + 256:
-                out.append(i - self.bytes_at)
-            else:
-                out += self.pieces[i].encode("utf-8", "surrogatepass")
-        return out.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+        data = b"".join(map(self.spelt.__getitem__, ids))
+        return data.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
     def _joined(self, ids: list[int]) -> list[int]:
         """Neighbouring unknown characters are one unknown token, as in the library."""
@@ -124,7 +124,7 @@ class Pieces:
         np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * _UP[:size], axis=1, out=sums[:, 1:])
         return sums
 
-    def _viterbi(self, words: list[str], size: int) -> list[list[int]]:
+    def _viterbi(self, words: list[str], size: int) -> list[tuple[int, ...]]:
         sums, rows = self._prefixes(words, size), np.arange(len(words))
         best = np.full((len(words), size + 1), -np.inf)
         best[:, 0] = 0
@@ -143,32 +143,41 @@ class Pieces:
             bounds = [size]
             while bounds[-1]:
                 bounds.append(int(own[bounds[-1]]))
-            cut.append(self._tokens(word, bounds[::-1]))
+            cut.append(tuple(self._tokens(word, bounds[::-1])))
         return cut
 
-    def _merge(self, words: list[str], size: int) -> list[list[int]]:
+    def _merge(self, words: list[str], size: int) -> list[tuple[int, ...]]:
         sums = self._prefixes(words, size)
-        # Ends of the parts that words consist of so far; each round takes one out of every word.
+
+        def joined(rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+            return self.look_up(_span(sums[rows, end], sums[rows, first], first, end))
+
+        def worth(ids: np.ndarray) -> np.ndarray:
+            return np.where(ids >= 0, self.scores[ids], -np.inf)
+
+        # Ends of the parts that words consist of so far, and what joining two neighbours is worth.
+        left, done = np.arange(len(words)), [()] * len(words)
         bounds = np.tile(np.arange(size + 1), (len(words), 1))
-        done: list[list[int]] = [[] for _ in words]
-        left = np.arange(len(words))
-        while len(left):
-            count = bounds.shape[1]
-            if count > 2:
-                own = sums[left]
-                at = np.take_along_axis(own, bounds, 1)
-                ids = self.look_up(_span(at[:, 2:], at[:, :-2], bounds[:, :-2], bounds[:, 2:]))
-                scores = np.where(ids >= 0, self.scores[ids], -np.inf)
-                choice = scores.argmax(axis=1)
-                stuck = np.isneginf(scores[np.arange(len(left)), choice])
-            else:
-                choice, stuck = np.zeros(len(left), int), np.ones(len(left), bool)
-            for i, own_bounds in zip(left[stuck], bounds[stuck].tolist(), strict=True):
-                done[i] = self._tokens(words[i], own_bounds)
-            left, bounds, choice = left[~stuck], bounds[~stuck], choice[~stuck]
-            keep = np.arange(count) != choice[:, None] + 1
-            bounds = bounds[keep].reshape(len(left), count - 1)
-        return done
+        scores = worth(joined(left[:, None], bounds[:, :-2], bounds[:, 2:]))
+        while True:
+            choice = scores.argmax(axis=1) if scores.shape[1] else np.zeros(len(left), int)
+            stuck = np.isneginf(scores[np.arange(len(left)), choice]) if scores.shape[1] else np.ones(len(left), bool)
+            if stuck.any():
+                parts = bounds[stuck]
+                ids = joined(left[stuck][:, None], parts[:, :-1], parts[:, 1:])
+                for i, own, ends in zip(left[stuck].tolist(), ids.tolist(), parts.tolist(), strict=True):
+                    done[i] = tuple(own) if min(own) >= 0 else tuple(self._tokens(words[i], ends))
+                left, bounds, scores, choice = left[~stuck], bounds[~stuck], scores[~stuck], choice[~stuck]
+            if not len(left):
+                return done
+            # Each round joins the best pair of every word; only the pairs beside it change.
+            count = bounds.shape[1] - 1
+            bounds = bounds[np.arange(count + 1) != choice[:, None] + 1].reshape(len(left), count)
+            scores = scores[np.arange(count - 1) != choice[:, None]].reshape(len(left), count - 2)
+            for at in (choice - 1, choice):
+                rows = np.flatnonzero((at >= 0) & (at < count - 2))
+                at = at[rows]
+                scores[rows, at] = worth(joined(left[rows], bounds[rows, at], bounds[rows, at + 2]))
 
     def _cut_long(self, word: str) -> list[int]:
         """One long word: the same merges or the same best cut, without rounds over the whole word."""
@@ -270,7 +279,9 @@ def encode(docs: DataFrame, model: Pieces) -> DataFrame:
 
     def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([np.array(ids, np.int32) for ids in shared.value.encode_all(batch.fillna("").tolist())], dtype=object)
+            for start in range(0, len(batch), _TOGETHER):
+                part = batch.iloc[start : start + _TOGETHER].fillna("").tolist()
+                yield pd.Series([np.array(ids, np.int32) for ids in shared.value.encode_all(part)], dtype=object)
 
     return docs.withColumn("token_ids", F.pandas_udf(tokens, "array<int>")(F.col("text").cast("string")))
 
@@ -281,6 +292,6 @@ def decode(encoded: DataFrame, model: Pieces) -> DataFrame:
 
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([shared.value.decode([] if ids is None else ids) for ids in batch], dtype=object)
+            yield pd.Series([shared.value.decode([] if ids is None else ids.tolist()) for ids in batch], dtype=object)
 
     return encoded.withColumn("text", F.pandas_udf(texts, "string")(F.col("token_ids")))

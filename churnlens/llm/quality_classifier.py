@@ -13,9 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnlens.llm.hashing import mix, span_hashes
+from churnlens.llm.scratch import labelled_sample
 
 #: N-grams are hashed to so many features, which bounds the model's size.
 FEATURES = 2**18
@@ -63,10 +63,14 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, examples: int = 6000, pena
     ``labelled`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are left out).
     A fifth of the examples only turns margins into probabilities.
     """
-    known = docs.join(labelled.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("_quality")), "doc_id")
-    rows = known.select("doc_id", "text", "_quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).collect()
-    features = [ngrams(r.text) for r in rows]
-    labels = np.array([r._quality for r in rows], float)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "features": [ngrams(t) for t in batch["text"]]})
+
+    known = labelled_sample(docs, labelled, "quality", examples)
+    rows = sorted(known.mapInPandas(count, "doc_id long, label int, features array<int>").collect(), key=lambda r: (r.doc_id, r.label))
+    features = [np.array(r.features, np.int64) for r in rows]
+    labels = np.array([r.label for r in rows], float)
     aside = np.arange(len(rows)) % 5 == 4
     fitted = [i for i in np.flatnonzero(~aside)]
 

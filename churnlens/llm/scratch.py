@@ -46,3 +46,13 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     Give it a stored table: its rows are counted here.
     """
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
+def labelled_sample(docs: DataFrame, labelled: DataFrame, column: str, size: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``size`` rows of ``docs`` labelled 0 or 1 in ``column``.
+
+    They are chosen by a hash of their ids, before any text is read, and a null text is empty.
+    """
+    usable = labelled.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(column).cast("int").alias("label"))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(size)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")

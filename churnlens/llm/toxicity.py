@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.scratch import Scratch, labelled_sample
 from churnlens.llm.words import letter_words
 
 _WORD = re.compile(r"[^\W_]+")
@@ -33,6 +34,26 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(w, F.concat(F.substring(w, 1, _STEM), F.lit("~"))))))
 
 
+def _counts(text: str, known: Container[str]) -> Counter:
+    """How often each of the ``known`` terms stands in a text."""
+    words = _WORD.findall(text.lower())
+    return Counter(t for own in (words, (w[:_STEM] + "~" for w in words)) for t in own if t in known)
+
+
+def _frequencies(docs: DataFrame, terms: set[str]) -> DataFrame:
+    """``term`` and ``n``, the documents it stands in; the empty term counts all documents."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = Counter()
+        for batch in batches:
+            found[""] += len(batch)
+            for text in batch["text"]:
+                found.update(_counts(text or "", terms).keys())
+        if found:
+            yield pd.DataFrame({"term": list(found), "n": list(found.values())})
+
+    return docs.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
+
 @dataclass
 class ExampleIndex:
     """Labelled examples as unit vectors, in blocks of ``block`` rows."""
@@ -52,8 +73,7 @@ class ExampleIndex:
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Columns and unit-length weights of the text's known terms."""
-        words = _WORD.findall(text.lower())
-        counts = Counter(t for own in (words, (w[:_STEM] + "~" for w in words)) for t in own if t in self.terms)
+        counts = _counts(text, self.terms)
         if not counts:
             return np.empty(0, int), np.empty(0)
         values = np.array([(1 + np.log(n)) * self.idf[w] for w, n in counts.items()])
@@ -96,46 +116,41 @@ def _logit(share):
 
 
 def fit_examples(
-    docs: DataFrame, labelled: DataFrame, examples: int = 2000, vocabulary: int = 1000, k: int = 15, block: int = 64
+    docs: DataFrame, labelled: DataFrame, sample: int = 20_000, examples: int = 2000, vocabulary: int = 1000, k: int = 15, block: int = 64
 ) -> ExampleIndex:
     """An index of at most ``examples`` labelled rows of ``docs``, half of them toxic where there are enough.
 
-    ``labelled`` has ``doc_id`` and ``toxic`` (0 or 1).  All labelled rows choose
-    the ``vocabulary`` terms with the clearest difference between the classes,
-    each in 2 % of the toxic rows or more and in 25 times the share of others;
-    document frequencies are counted over all of ``docs``.  The calibration is
-    fitted on the examples, each judged by the others.
+    ``labelled`` has ``doc_id`` and ``toxic`` (0 or 1); at most ``sample`` of its rows,
+    chosen by a hash of their ids, are learnt from.  They choose the ``vocabulary``
+    terms with the clearest difference between the classes, each in 2 % of the toxic
+    rows or more and in 25 times the share of others; document frequencies are counted
+    over all of ``docs``.  The calibration is fitted on the examples, each judged by the
+    others.
     """
-    known = docs.join(labelled.where("toxic in (0, 1)").select("doc_id", F.col("toxic").alias("_toxic")), "doc_id").select(
-        "doc_id", "_toxic", F.coalesce("text", F.lit("")).alias("text")
-    )
-    sizes = {r._toxic: r["count"] for r in known.groupBy("_toxic").count().collect()}
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    known = scratch.store("known", labelled_sample(docs, labelled, "toxic", sample))
+    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     # A long text has many words by chance, so it says less about each of them.
-    words = known.select("_toxic", _terms(F.col("text")).alias("words"))
-    terms = words.select("_toxic", F.least(F.lit(1.0), 300 / F.size("words")).alias("weight"), F.explode("words").alias("term"))
+    words = known.select("label", _terms(F.col("text")).alias("words"))
+    terms = words.select("label", F.least(F.lit(1.0), 300 / F.size("words")).alias("weight"), F.explode("words").alias("term"))
     seen = terms.groupBy("term").agg(
-        F.sum(F.col("weight") * F.col("_toxic")).alias("toxic"), F.sum(F.col("weight") * (1 - F.col("_toxic"))).alias("clean")
+        F.sum(F.col("weight") * F.col("label")).alias("toxic"), F.sum(F.col("weight") * (1 - F.col("label"))).alias("clean")
     )
     rates = [(F.col(name) + 0.5) / (total + 1.0) for name, total in (("toxic", toxic), ("clean", clean))]
     gap = (rates[0] - rates[1]) / F.sqrt(rates[0] / (toxic + 1) + rates[1] / (clean + 1))
     clear = (gap > 3) & (rates[0] >= 0.02) & (rates[0] > 25 * rates[1])
     chosen = [r.term for r in seen.where(clear).select("term", gap.alias("gap")).orderBy(F.desc("gap"), "term").limit(vocabulary).collect()]
 
-    frequency = dict.fromkeys(chosen, 0)
-    if chosen:
-        wanted = F.array(*map(F.lit, chosen))
-        words = docs.select(F.explode(F.array_intersect(_terms(F.col("text")), wanted)).alias("term"))
-        frequency |= {r.term: r["count"] for r in words.groupBy("term").count().collect()}
-    total = docs.count()
+    frequency = dict.fromkeys(chosen, 0) | {r.term: r.n for r in _frequencies(docs, set(chosen)).collect()}
+    total = frequency.pop("", 0)
     idf = {w: float(np.log((total + 1) / (n + 1)) + 1) for w, n in frequency.items()}
 
     half = examples // 2
-    ranked = F.xxhash64("doc_id")
     rows = [
         r
         for label, size in ((1, half), (0, examples - half))
-        for r in known.where(F.col("_toxic") == label).orderBy(ranked, "doc_id").limit(size).collect()
+        for r in known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).collect()
     ]
     columns = {w: i for i, w in enumerate(chosen)}
     index = ExampleIndex(idf, columns, np.zeros((0, len(columns))), np.zeros(0), np.zeros(0, int), block, toxic / max(1, toxic + clean))
@@ -145,7 +160,7 @@ def fit_examples(
         weights[i, at] = values
     order = np.lexsort((np.arange(len(rows)), weights.argmax(axis=1) if len(columns) else np.zeros(len(rows))))
     index = ExampleIndex(
-        idf, columns, weights[order], np.array([r._toxic for r in rows], float)[order], np.array([r.doc_id for r in rows], int)[order], block, index.prior
+        idf, columns, weights[order], np.array([r.label for r in rows], float)[order], np.array([r.doc_id for r in rows], int)[order], block, index.prior
     )
     shares = np.array([index.vote(rows[i].text, k, leave_out=at)[0] for at, i in enumerate(order)])
     index.calibration = _platt(shares, index.toxic, toxic, clean)
