@@ -159,7 +159,7 @@ def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> D
     members = compared[0]
     for more in compared[1:]:
         members = members.union(more)
-    blocks = F.ceil(F.col("size") / (4 * largest))
+    blocks = F.ceil(F.col("size") / (8 * largest))
     members = scratch.store("compared", members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).select(
         "id", "node", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
     ).select("id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
