@@ -28,6 +28,8 @@ from churnlens.llm.scratch import Scratch, small_side
 SIGNATURE = 96
 #: Levels that documents descend before nodes are looked at, and again in nodes that stay large.
 LEVELS = 4
+#: Documents of a large node that are compared with all others in it before pairs of blocks are.
+GUIDES = 16
 
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
@@ -91,7 +93,8 @@ def near_duplicates(
     with A to Z lower-cased and blanks ignored.  Documents without words are linked
     with nothing and kept, as are rows without an id; rows that share an id are one
     document.  Nodes of over ``largest`` documents branch on for up to ``rounds``
-    rounds of ``LEVELS`` levels; what is still larger is compared block by block.
+    rounds of ``LEVELS`` levels; what is still larger is compared in blocks, and pairs
+    of blocks only where documents are not connected yet.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     sets = scratch.store("sets", docs.select("doc_id", "text").mapInPandas(
@@ -155,14 +158,10 @@ def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> D
             break
         frontier = members.join(small_side(large), "node").select("node", "id").join(classes.select("id", "tokens"), "id")
 
-    # A node of several blocks is compared in pairs of blocks, so that no task gets more than two blocks.
     members = compared[0]
     for more in compared[1:]:
         members = members.union(more)
-    blocks = F.ceil(F.col("size") / (8 * largest))
-    members = scratch.store("compared", members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).select(
-        "id", "node", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
-    ).select("id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
+    members = scratch.store("compared", members)
     wanted = scratch.store("wanted", members.select(F.col("id").alias("doc_id")).distinct())
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,14 +169,60 @@ def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> D
             yield pd.DataFrame({"id": batch["doc_id"], "values": [shingles(t, width).tobytes() for t in batch["text"]]})
 
     full = scratch.store("full", docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi").mapInPandas(full_sets, "id long, values binary"))
-    found = scratch.store("links", (
-        members.join(full, "id").repartition("place").sortWithinPartitions("place")
-        .mapInPandas(lambda batches: _compare(batches, percent), "a long, b long").distinct()
-    ))
+
+    def compare(name: str, places: DataFrame) -> DataFrame:
+        return scratch.store(name, (
+            places.join(full, "id").repartition("place").sortWithinPartitions("place")
+            .mapInPandas(lambda batches: _compare(batches, percent), "a long, b long").distinct()
+        ))
+
+    block = 8 * largest
+    found = compare("links", _own_blocks(members, block))
+    split = members.where(F.col("size") > block)
+    if split.take(1):
+        groups = components(found, Scratch(docs.sparkSession, "near-duplicate-blocks"))
+        found = found.union(compare("more-links", _open_blocks(split, groups, scratch, block)))
     scratch.drop(*(f"members{i}" for i in range(rounds)), "compared", "full")
     return found
 
 
+def _own_blocks(members: DataFrame, block: int) -> DataFrame:
+    """``(id, place)``: each node in blocks of about ``block`` documents, with some of its documents in all of them.
+
+    These guides connect the blocks of a node that is one large group of near copies.
+    """
+    blocks = F.ceil(F.col("size") / block)
+    guide = F.pmod(F.xxhash64("id", "node"), "size") < GUIDES
+    own = F.pmod(F.xxhash64("id"), blocks)
+    places = F.when(guide, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own))
+    return members.select("id", "node", F.explode(places).alias("own")).select("id", F.xxhash64("node", "own").alias("place"))
+
+
+def _open_blocks(members: DataFrame, groups: DataFrame, scratch: Scratch, block: int) -> DataFrame:
+    """``(id, place)``: pairs of blocks that bring together what ``groups`` leaves apart in each node.
+
+    Documents of a node's largest group are connected already, so they only meet
+    the node's other documents; those meet all.
+    """
+    named = scratch.store("grouped", members.join(small_side(groups), "id", "left").select(
+        "id", "node", "size", F.coalesce("component", "id").alias("component")
+    ))
+    counts = named.groupBy("node", "size", "component").agg(F.count(F.lit(1)).alias("n"))
+    tops = counts.groupBy("node", "size").agg(F.max(F.struct("n", "component")).alias("top")).where("top.n < size").select(
+        "node", F.col("top.component").alias("top"),
+        F.ceil((F.col("size") - F.col("top.n")) / block).alias("others"), F.ceil(F.col("top.n") / block).alias("connected"),
+    )
+    number = F.xxhash64("id")
+    inside = F.col("component") == F.col("top")
+    own = F.when(inside, F.col("others") + F.pmod(number, "connected")).otherwise(F.pmod(number, "others"))
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("connected")) - 1
+    return (
+        named.join(small_side(scratch.store("tops", tops)), "node")
+        .select("id", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+        .select("id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("place"))
+    )
+
+
 def _distinct_nodes(members: DataFrame) -> DataFrame:
     """Nodes of two documents or more; of several with the same documents only one."""
     sizes = members.groupBy("node").agg(

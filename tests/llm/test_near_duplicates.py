@@ -51,6 +51,22 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert {r[0]: r[1:] for r in result(spark, docs, width=3, percent=85, largest=3, rounds=2)} == want
 
 
+def test_large_groups_of_copies_are_compared_in_blocks(spark):
+    """Made-up texts that drift away from one base, so that the first and last are linked only through others."""
+    rng = random.Random(5)
+    base, docs = [f"w{i}" for i in range(90)], []
+    for i in range(150):
+        if i % 3 == 0:
+            base[rng.randrange(90)] = f"new{i}"
+        own = list(base)
+        for _ in range(rng.choice([0, 1, 3, 6])):
+            own[rng.randrange(90)] = f"own{i}"
+        docs.append((i, " ".join(own)))
+    want = expected(docs, 3, 85)
+    assert 1 < len({label for _, label, _ in want.values()}) < 100
+    assert {r[0]: r[1:] for r in result(spark, docs, width=3, percent=85, largest=1, rounds=1)} == want
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (3, "x " * 40_000)]
     assert sorted((r[0] or 0, r[2], r[3]) for r in result(spark, rows)) == [(0, None, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
