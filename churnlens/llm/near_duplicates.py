@@ -4,8 +4,8 @@ A document is the set of its word shingles, summed up by ``SIGNATURE`` minwise
 tokens.  In each of several independent trees documents descend from the root:
 a node chooses one or, at random, two token positions, and documents with equal
 tokens there go on to the same child.  Documents as similar as asked for meet in
-a leaf of some tree with the recall asked for; nodes that stay large branch
-further.  Within a leaf all documents are compared on their full shingle sets.
+a leaf of some tree with the recall asked for; nodes that stay large and mixed
+branch further.  Within a leaf all documents are compared on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def trees_for(similarity: float, recall: float) -> int:
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, recall: float = 0.999999, largest: int = 64, rounds: int = 3
+    docs: DataFrame, width: int = 5, percent: int = 80, recall: float = 0.999999, largest: int = 512, rounds: int = 3
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -92,9 +92,10 @@ def near_duplicates(
     named by its smallest ``doc_id``, whose document is kept.  Texts are compared
     with A to Z lower-cased and blanks ignored.  Documents without words are linked
     with nothing and kept, as are rows without an id; rows that share an id are one
-    document.  Nodes of over ``largest`` documents branch on for up to ``rounds``
-    rounds of ``LEVELS`` levels; what is still larger is compared in blocks, and pairs
-    of blocks only where documents are not connected yet.
+    document.  Nodes of over ``largest`` documents are compared in blocks of that
+    size.  Where more than a block of documents then stays outside the node's largest
+    group, the node branches on, for up to ``rounds`` rounds of ``LEVELS`` levels;
+    else, and at last, blocks meet in pairs, but for documents that are connected.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     sets = scratch.store("sets", docs.select("doc_id", "text").mapInPandas(
@@ -147,43 +148,42 @@ def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> D
                 leaves, rows = descend(nodes, tokens, percent / 100)
                 yield pd.DataFrame({"node": leaves.astype(np.int64), "id": ids[rows]}).drop_duplicates()
 
-    frontier, compared = classes.select("id", "tokens"), []
-    for turn in range(rounds):
-        members = scratch.store(f"members{turn}", frontier.mapInPandas(branch, "node long, id long"))
-        nodes = scratch.store(f"nodes{turn}", _distinct_nodes(members))
-        small = nodes if turn == rounds - 1 else nodes.where(F.col("size") <= largest)
-        compared.append(members.join(small_side(small), "node"))
-        large = nodes.where(F.col("size") > largest)
-        if turn == rounds - 1 or not large.take(1):
-            break
-        frontier = members.join(small_side(large), "node").select("node", "id").join(classes.select("id", "tokens"), "id")
-
-    members = compared[0]
-    for more in compared[1:]:
-        members = members.union(more)
-    members = scratch.store("compared", members)
-    wanted = scratch.store("wanted", members.select(F.col("id").alias("doc_id")).distinct())
-
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "values": [shingles(t, width).tobytes() for t in batch["text"]]})
 
-    full = scratch.store("full", docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi").mapInPandas(full_sets, "id long, values binary"))
-
     def compare(name: str, places: DataFrame) -> DataFrame:
         return scratch.store(name, (
             places.join(full, "id").repartition("place").sortWithinPartitions("place")
             .mapInPandas(lambda batches: _compare(batches, percent), "a long, b long").distinct()
         ))
 
-    block = 8 * largest
-    found = compare("links", _own_blocks(members, block))
-    split = members.where(F.col("size") > block)
-    if split.take(1):
-        groups = components(found, Scratch(docs.sparkSession, "near-duplicate-blocks"))
-        found = found.union(compare("more-links", _open_blocks(split, groups, scratch, block)))
-    scratch.drop(*(f"members{i}" for i in range(rounds)), "compared", "full")
-    return found
+    frontier, links, full = classes.select("id", "tokens"), None, None
+    for turn in range(rounds):
+        leaves = scratch.store(f"leaves{turn}", frontier.mapInPandas(branch, "node long, id long"))
+        nodes = scratch.store(f"nodes{turn}", _distinct_nodes(leaves))
+        members = scratch.store(f"members{turn}", leaves.join(small_side(nodes), "node").select("id", "node", "size"))
+        if full is None:
+            wanted = scratch.store("wanted", members.select(F.col("id").alias("doc_id")).distinct())
+            texts = docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi")
+            full = scratch.store("full", texts.mapInPandas(full_sets, "id long, values binary"))
+        found = compare(f"links{turn}", _own_blocks(members, largest))
+        links = found if links is None else links.union(found)
+        large = members.where(F.col("size") > largest)
+        if not large.take(1):
+            break
+        groups = components(links, Scratch(docs.sparkSession, "near-duplicate-blocks"))
+        grouped = scratch.store(f"grouped{turn}", large.join(small_side(groups), "id", "left").select(
+            "id", "node", "size", F.coalesce("component", "id").alias("component")
+        ))
+        apart = scratch.store(f"apart{turn}", _apart(grouped, largest))
+        last = turn == rounds - 1
+        links = links.union(compare(f"more-links{turn}", _open_blocks(grouped, apart if last else apart.where("others = 1"))))
+        if last:
+            break
+        frontier = grouped.join(small_side(apart.where("others > 1")), "node").select("node", "id").join(classes.select("id", "tokens"), "id")
+    scratch.drop(*(f"{name}{i}" for name in ("leaves", "members", "grouped") for i in range(rounds)), "full")
+    return links
 
 
 def _own_blocks(members: DataFrame, block: int) -> DataFrame:
@@ -198,26 +198,27 @@ def _own_blocks(members: DataFrame, block: int) -> DataFrame:
     return members.select("id", "node", F.explode(places).alias("own")).select("id", F.xxhash64("node", "own").alias("place"))
 
 
-def _open_blocks(members: DataFrame, groups: DataFrame, scratch: Scratch, block: int) -> DataFrame:
-    """``(id, place)``: pairs of blocks that bring together what ``groups`` leaves apart in each node.
+def _apart(grouped: DataFrame, block: int) -> DataFrame:
+    """Nodes that hold several groups: the largest group, ``top``, and the blocks that it and the other documents fill."""
+    counts = grouped.groupBy("node", "size", "component").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("node", "size").agg(F.max(F.struct("n", "component")).alias("top")).where("top.n < size").select(
+        "node", F.col("top.component").alias("top"),
+        F.ceil((F.col("size") - F.col("top.n")) / block).alias("others"), F.ceil(F.col("top.n") / block).alias("connected"),
+    )
+
+
+def _open_blocks(grouped: DataFrame, apart: DataFrame) -> DataFrame:
+    """``(id, place)``: pairs of blocks that bring together what is not connected yet.
 
     Documents of a node's largest group are connected already, so they only meet
     the node's other documents; those meet all.
     """
-    named = scratch.store("grouped", members.join(small_side(groups), "id", "left").select(
-        "id", "node", "size", F.coalesce("component", "id").alias("component")
-    ))
-    counts = named.groupBy("node", "size", "component").agg(F.count(F.lit(1)).alias("n"))
-    tops = counts.groupBy("node", "size").agg(F.max(F.struct("n", "component")).alias("top")).where("top.n < size").select(
-        "node", F.col("top.component").alias("top"),
-        F.ceil((F.col("size") - F.col("top.n")) / block).alias("others"), F.ceil(F.col("top.n") / block).alias("connected"),
-    )
     number = F.xxhash64("id")
     inside = F.col("component") == F.col("top")
     own = F.when(inside, F.col("others") + F.pmod(number, "connected")).otherwise(F.pmod(number, "others"))
     last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("connected")) - 1
     return (
-        named.join(small_side(scratch.store("tops", tops)), "node")
+        grouped.join(small_side(apart), "node")
         .select("id", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
         .select("id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("place"))
     )

@@ -64,7 +64,7 @@ def test_large_groups_of_copies_are_compared_in_blocks(spark):
         docs.append((i, " ".join(own)))
     want = expected(docs, 3, 85)
     assert 1 < len({label for _, label, _ in want.values()}) < 100
-    assert {r[0]: r[1:] for r in result(spark, docs, width=3, percent=85, largest=1, rounds=1)} == want
+    assert {r[0]: r[1:] for r in result(spark, docs, width=3, percent=85, largest=8, rounds=2)} == want
 
 
 def test_odd_rows(spark):
