@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import analyses, customer360, dimensions, facts, quality, usage
+from churnlens.operators import analyses, customer360, dimensions, facts, quality, support, usage
 from churnlens.operators.clean import CLEANERS
 from churnlens.operators.load import LOADERS
 from churnlens.plans import warehouse
@@ -354,6 +354,18 @@ def support_resolution_by_priority_job(spark, data_dir):
     return analyses.support_resolution_by_priority(clean_layer(spark, data_dir).support_tickets)
 
 
+def first_response_sla_breaches_job(spark, data_dir, targets=support.RESPONSE_TARGETS):
+    """Tickets answered later than their priority allows, per month and priority."""
+    return support.first_response_sla_breaches(clean_layer(spark, data_dir).support_tickets, targets)
+
+
+def repeat_contacts_by_churn_stage_job(spark, data_dir, days=14):
+    """Whether closed tickets come back within ``days`` days, per churn stage."""
+    layer = clean_layer(spark, data_dir)
+    stages = customer360.churn_stage(layer.accounts, layer.churn_events)
+    return support.repeat_contacts_by_churn_stage(stages, layer.support_tickets, days)
+
+
 def top_features_by_tier_job(spark, data_dir):
     layer = clean_layer(spark, data_dir)
     return analyses.top_features_by_tier(layer.subscriptions, layer.feature_usage)
