@@ -366,6 +366,15 @@ def repeat_contacts_by_churn_stage_job(spark, data_dir, days=14):
     return support.repeat_contacts_by_churn_stage(stages, layer.support_tickets, days)
 
 
+def usage_before_churn_job(spark, data_dir, weeks=12):
+    """Product usage and tickets in the last weeks before churn, per churn stage."""
+    layer = clean_layer(spark, data_dir)
+    churned = layer.accounts.select("account_id", "signup_date").join(
+        customer360.churn_status(layer.churn_events).select("account_id", "churn_date"), "account_id"
+    ).join(customer360.churn_stage(layer.accounts, layer.churn_events), "account_id")
+    return support.usage_before_churn(churned, layer.subscriptions, layer.feature_usage, layer.support_tickets, weeks)
+
+
 def top_features_by_tier_job(spark, data_dir):
     layer = clean_layer(spark, data_dir)
     return analyses.top_features_by_tier(layer.subscriptions, layer.feature_usage)

@@ -1,6 +1,8 @@
-"""Support service levels on a few made-up tickets, with results worked out by hand."""
+"""Support figures of a few made-up tickets and accounts, with results worked out by hand."""
 
-from churnlens.operators.support import first_response_sla_breaches, repeat_contacts_by_churn_stage
+from pyspark.sql import functions as F
+
+from churnlens.operators.support import first_response_sla_breaches, repeat_contacts_by_churn_stage, usage_before_churn
 
 
 def tickets(spark, rows):
@@ -40,3 +42,18 @@ def test_tickets_that_come_back(spark):
     assert sorted(tuple(r) for r in found.collect()) == [
         ("x", 3, 2, 2 / 3, 10.0, 10.0, 4.0, 4.0), ("y", 2, 0, 0.0, None, 15.0, None, 4.0),
     ]
+
+
+def test_weeks_before_churn(spark):
+    churned = spark.createDataFrame(
+        [("a", "2024-01-01", "2024-03-15", "x"), ("b", "2024-03-08", "2024-03-15", "x"), ("c", None, "2024-03-15", "x")],
+        "account_id string, signup_date string, churn_date string, churn_category string",
+    ).selectExpr("account_id", "date(signup_date) signup_date", "date(churn_date) churn_date", "churn_category")
+    subs = spark.createDataFrame([("s", "a"), ("t", "b")], "subscription_id string, account_id string")
+    usage = spark.createDataFrame([
+        ("s", "2024-03-15", 100, 0), ("s", "2024-03-14", 1, None), ("s", "2024-03-08", 2, 1), ("s", "2024-03-08", None, 1),
+        ("s", "2024-03-07", 4, 0), ("s", "2024-02-29", 100, 0), ("t", "2024-03-07", 100, 0),
+    ], "subscription_id string, usage_date string, usage_count int, error_count int").withColumn("usage_date", F.to_date("usage_date"))
+    opened = tickets(spark, [("b", "2024-03-10", None, "low", 1, None, None), ("b", "2024-03-10", None, "low", 1, None, None)])
+    found = usage_before_churn(churned, subs, usage, opened, weeks=2)
+    assert sorted(tuple(r) for r in found.collect()) == [("x", 1, 2, 1, 3, 2, 2, 1.5), ("x", 2, 1, 1, 4, 0, 0, 4.0)]
