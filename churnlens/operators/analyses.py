@@ -6,8 +6,8 @@ terms, feature adoption), and how revenue moves month to month.
 
 Each analysis is a grouped aggregate over per-account or per-month rows.
 Windows appear only over already-aggregated results whose size is bounded by
-the number of groups (stages x reasons, calendar months, cohort ages), never
-over accounts, events or usage.
+the number of groups (stages x reasons, calendar months, cohort ages) or over
+one account's months, never over all accounts, events or usage.
 """
 
 from __future__ import annotations
@@ -281,21 +281,17 @@ def health_score_distribution(health: DataFrame) -> DataFrame:
 def health_deterioration_alerts(health: DataFrame, drop: int = 40) -> DataFrame:
     """Account months whose health score fell by at least ``drop`` from the previous month.
 
-    The previous month is found by an equi-join on (account, month - 1), so no
-    window has to hold an account's whole history.
+    A window per account holds at most one row per calendar month, so the health
+    fact is computed once and not joined with itself.
     """
-    cur = health.select("account_id", "date_key", "health_score",
-                        F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("_m"))
-    prev = health.select(
-        "account_id",
-        date_key(F.add_months(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), 1)).alias("date_key"),
-        F.col("health_score").alias("previous_score"),
-    )
-    joined = cur.join(prev, ["account_id", "date_key"])
-    return joined.filter(F.col("previous_score") - F.col("health_score") >= drop).select(
-        "account_id", "date_key", "previous_score", "health_score",
-        (F.col("previous_score") - F.col("health_score")).alias("score_drop"),
-    )
+    month = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    before = Window.partitionBy("account_id").orderBy("date_key")
+    known = health.select(
+        "account_id", "date_key", "health_score",
+        F.lag("health_score").over(before).alias("previous_score"), F.lag("date_key").over(before).alias("_previous_key"),
+    ).filter(F.col("_previous_key") == date_key(F.add_months(month, -1)))
+    fall = F.col("previous_score") - F.col("health_score")
+    return known.filter(fall >= drop).select("account_id", "date_key", "previous_score", "health_score", fall.alias("score_drop"))
 
 
 def feature_adoption_vs_churn(accounts, subs, churn, usage) -> DataFrame:
