@@ -11,6 +11,7 @@ those already found.  The examples' votes, weighted by cosine, give the score.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
@@ -21,23 +22,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.scratch import Scratch, labelled_sample
-from churnlens.llm.words import letter_words
 
-_WORD = re.compile(r"[^\W_]+")
+# Combining marks and joiners stand inside the words of many scripts.
+_MARKS = "\u200c\u200d" + "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c).startswith("M"))
+_WORD = re.compile(rf"[\w{_MARKS}]+")
 #: Words that begin with the same letters, so many, also share a term.
 _STEM = 5
 
 
-def _terms(text: Column) -> Column:
-    """The distinct words of a text and, marked by a tilde, their first letters."""
-    words = letter_words(text)
-    return F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(w, F.concat(F.substring(w, 1, _STEM), F.lit("~"))))))
+def _counts(text: str, known: Container[str] | None = None) -> dict[str, int]:
+    """How often each term, or each of the ``known`` ones, stands in a text."""
+    words = Counter(_WORD.findall(text.lower().replace("_", " ")))
+    stems: dict[str, int] = {}
+    for word, n in words.items():
+        stem = word[:_STEM] + "~"
+        stems[stem] = stems.get(stem, 0) + n
+    return {t: n for own in (words, stems) for t, n in own.items() if known is None or t in known}
 
 
-def _counts(text: str, known: Container[str]) -> Counter:
-    """How often each of the ``known`` terms stands in a text."""
-    words = _WORD.findall(text.lower())
-    return Counter(t for own in (words, (w[:_STEM] + "~" for w in words)) for t in own if t in known)
+def _class_counts(known: DataFrame) -> DataFrame:
+    """``term`` and in how many ``toxic`` and ``clean`` rows of ``known`` it stands.
+
+    A long text has many words by chance, so it says less about each of them.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found: dict[str, list[float]] = {}
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                terms = _counts(text)
+                for term in terms:
+                    found.setdefault(term, [0.0, 0.0])[label] += min(1.0, 300 / len(terms))
+            yield pd.DataFrame([(t, toxic, clean) for t, (clean, toxic) in found.items()], columns=["term", "toxic", "clean"])
+
+    rows = known.select("text", "label").mapInPandas(count, "term string, toxic double, clean double")
+    return rows.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _frequencies(docs: DataFrame, terms: set[str]) -> DataFrame:
@@ -131,12 +149,7 @@ def fit_examples(
     known = scratch.store("known", labelled_sample(docs, labelled, "toxic", sample))
     sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    # A long text has many words by chance, so it says less about each of them.
-    words = known.select("label", _terms(F.col("text")).alias("words"))
-    terms = words.select("label", F.least(F.lit(1.0), 300 / F.size("words")).alias("weight"), F.explode("words").alias("term"))
-    seen = terms.groupBy("term").agg(
-        F.sum(F.col("weight") * F.col("label")).alias("toxic"), F.sum(F.col("weight") * (1 - F.col("label"))).alias("clean")
-    )
+    seen = _class_counts(known)
     rates = [(F.col(name) + 0.5) / (total + 1.0) for name, total in (("toxic", toxic), ("clean", clean))]
     gap = (rates[0] - rates[1]) / F.sqrt(rates[0] / (toxic + 1) + rates[1] / (clean + 1))
     clear = (gap > 3) & (rates[0] >= 0.02) & (rates[0] > 25 * rates[1])

@@ -37,6 +37,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in scores)
 
 
+def test_words_of_any_script_are_chosen_and_found(spark):
+    """Made-up insults with capital accents, combining marks and punctuation beyond ASCII."""
+    insults = ["«ÉZONK»", "हिन्दी…", "e\u0301blarg"]
+    rows = [(i, f"word{i % 7} {insults[i % 3] if i % 2 else 'fine'}", i % 2) for i in range(300)]
+    index = fitted(spark, rows)
+    assert {"ézonk", "हिन्दी", "e\u0301blarg"} <= set(index.terms)
+    assert all(index.score(f"other {word}!", 15)[0] >= 0.7 for word in insults)
+
+
 def test_neighbours_are_exact(spark):
     index = fitted(spark, corpus(400, 3), examples=150, block=8)
     for _, text, _ in corpus(60, 4):
