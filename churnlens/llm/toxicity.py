@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms - words and their first letters - that tell
-toxic examples from others.
+Texts are TF-IDF vectors over the terms - words, their first letters, and first
+letters that stand repeatedly - that tell toxic examples from others.
 For each text the examples with the highest cosine are found exactly: an
 inverted index keeps, per term and block of examples, the largest weight in the
 block, and a block is opened only if these maxima allow a better example than
@@ -28,6 +28,8 @@ _MARKS = "\u200c\u200d" + "".join(c for c in map(chr, range(0x300, 0x10000)) if
 _WORD = re.compile(rf"[\w{_MARKS}]+")
 #: Words that begin with the same letters, so many, also share a term.
 _STEM = 5
+#: Such a term has further ones for standing so often: an insult is repeated where a harmless word with its letters is not.
+_REPEATS = (2, 3, 4)
 
 
 def _counts(text: str, known: Container[str] | None = None) -> dict[str, int]:
@@ -37,7 +39,8 @@ def _counts(text: str, known: Container[str] | None = None) -> dict[str, int]:
     for word, n in words.items():
         stem = word[:_STEM] + "~"
         stems[stem] = stems.get(stem, 0) + n
-    return {t: n for own in (words, stems) for t, n in own.items() if known is None or t in known}
+    repeated = {f"{stem}{least}": 1 for stem, n in stems.items() if n > 1 for least in _REPEATS if n >= least}
+    return {t: n for own in (words, stems, repeated) for t, n in own.items() if known is None or t in known}
 
 
 def _class_counts(known: DataFrame) -> DataFrame:
@@ -140,8 +143,9 @@ def fit_examples(
 
     ``labelled`` has ``doc_id`` and ``toxic`` (0 or 1); at most ``sample`` of its rows,
     chosen by a hash of their ids, are learnt from.  They choose the ``vocabulary``
-    terms with the clearest difference between the classes, each in 2 % of the toxic
-    rows or more and in 25 times the share of others; document frequencies are counted
+    terms with the clearest difference between the classes, each in three times the
+    share of toxic rows or more.  About ten toxic rows are enough to make a term clear,
+    however few of all rows are in their language.  Document frequencies are counted
     over all of ``docs``.  The calibration is fitted on the examples, each judged by the
     others.
     """
@@ -152,7 +156,7 @@ def fit_examples(
     seen = _class_counts(known)
     rates = [(F.col(name) + 0.5) / (total + 1.0) for name, total in (("toxic", toxic), ("clean", clean))]
     gap = (rates[0] - rates[1]) / F.sqrt(rates[0] / (toxic + 1) + rates[1] / (clean + 1))
-    clear = (gap > 3) & (rates[0] >= 0.02) & (rates[0] > 25 * rates[1])
+    clear = (gap > 3) & (rates[0] > 3 * rates[1])
     chosen = [r.term for r in seen.where(clear).select("term", gap.alias("gap")).orderBy(F.desc("gap"), "term").limit(vocabulary).collect()]
 
     frequency = dict.fromkeys(chosen, 0) | {r.term: r.n for r in _frequencies(docs, set(chosen)).collect()}

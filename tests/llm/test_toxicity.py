@@ -37,6 +37,19 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in scores)
 
 
+def test_rare_languages_and_repeated_words(spark):
+    """Made-up rows: 12 of 812 toxic ones are in another language and repeat a stem that harmless rows have once."""
+    rng = random.Random(7)
+    def text(i, toxic):
+        words = rng.choices([f"mot{j}" for j in range(200)], k=40)
+        words[3:3] = [f"ÉTÜDE{rng.choice('abcdefgh')}" for _ in range(4 if toxic else 1)]
+        return " ".join(words)
+    rare = [(5000 + i, text(i, i < 12), int(i < 12)) for i in range(150)]
+    index = fitted(spark, corpus(3200, 5) + rare)
+    new = [text(i, i < 20) for i in range(60)]
+    assert [index.score(t, 15)[0] >= 0.7 for t in new] == [True] * 20 + [False] * 40
+
+
 def test_words_of_any_script_are_chosen_and_found(spark):
     """Made-up insults with capital accents, combining marks and punctuation beyond ASCII."""
     insults = ["«ÉZONK»", "हिन्दी…", "e\u0301blarg"]
