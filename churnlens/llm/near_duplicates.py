@@ -5,7 +5,7 @@ tokens.  In each of several independent trees documents descend from the root:
 a node chooses one or, at random, two token positions, and documents with equal
 tokens there go on to the same child.  Documents as similar as asked for meet in
 a leaf of some tree with the recall asked for; nodes that stay large and mixed
-branch further.  Within a leaf all documents are compared on their full shingle sets.
+branch further, several times over, so that the recall holds there too.  Within a leaf all documents are compared on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from churnlens.llm.scratch import Scratch, small_side
 SIGNATURE = 96
 #: Levels that documents descend before nodes are looked at, and again in nodes that stay large.
 LEVELS = 4
+#: Trees that grow from each node that branches further.
+REGROWN = 4
 #: Documents of a large node that are compared with all others in it before pairs of blocks are.
 GUIDES = 16
 
@@ -73,13 +75,30 @@ def descend(nodes: np.ndarray, tokens: np.ndarray, similarity: float) -> tuple[n
     return nodes, rows
 
 
-def trees_for(similarity: float, recall: float) -> int:
-    """Trees needed for two documents of that similarity to share a leaf with probability ``recall``."""
-    meet, again = 1.0, 1 / similarity - 1
-    for _ in range(LEVELS):
-        part = 1 - similarity * meet
-        meet = 1 - (1 - again) * part - again * part**2
-    return math.ceil(math.log(1 - recall) / math.log(1 - meet))
+def regrown(nodes: np.ndarray) -> list[np.ndarray]:
+    """Roots of the ``REGROWN`` trees that grow from each of ``nodes``."""
+    return [mix(nodes ^ own) for own in mix(np.arange(1, REGROWN + 1, dtype=np.uint64))]
+
+
+def trees_for(similarity: float, recall: float, rounds: int) -> int:
+    """Trees needed for two documents of that similarity to share a leaf with probability ``recall``.
+
+    It holds even if all their nodes branch on for ``rounds`` rounds, and counts that
+    by chance the two agree in more or fewer of their tokens than they are similar.
+    """
+    agreeing = np.arange(SIGNATURE + 1)
+    chance = np.array([math.comb(SIGNATURE, int(n)) * similarity**n * (1 - similarity) ** (SIGNATURE - n) for n in agreeing])
+    meet, again = np.ones(SIGNATURE + 1), 1 / similarity - 1
+    for turn in range(rounds):
+        if turn:
+            meet = 1 - (1 - meet) ** REGROWN
+        for _ in range(LEVELS):
+            part = 1 - agreeing / SIGNATURE * meet
+            meet = 1 - (1 - again) * part - again * part**2
+    trees = 1
+    while chance @ (1 - meet) ** trees > 1 - recall:
+        trees += 1
+    return trees
 
 
 def near_duplicates(
@@ -137,14 +156,14 @@ def _signatures(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.Data
 
 def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> DataFrame:
     """Edges (a, b) that connect the documents of ``classes`` as the links between them do."""
-    roots = mix(np.arange(1, 1 + trees_for(percent / 100, recall), dtype=np.uint64))
+    roots = mix(np.arange(1, 1 + trees_for(percent / 100, recall, rounds), dtype=np.uint64))
 
     def branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint32).reshape(-1, SIGNATURE)
             ids = batch["id"].to_numpy()
-            for start in roots if "node" not in batch else [None]:
-                nodes = np.full(len(ids), start) if start is not None else batch["node"].to_numpy().astype(np.uint64)
+            starts = regrown(batch["node"].to_numpy().astype(np.uint64)) if "node" in batch else (np.full(len(ids), r) for r in roots)
+            for nodes in starts:
                 leaves, rows = descend(nodes, tokens, percent / 100)
                 yield pd.DataFrame({"node": leaves.astype(np.int64), "id": ids[rows]}).drop_duplicates()
 

@@ -3,8 +3,11 @@
 import random
 import re
 
+import numpy as np
+
 from churnlens.llm.graph import components
-from churnlens.llm.near_duplicates import near_duplicates
+from churnlens.llm.hashing import mix
+from churnlens.llm.near_duplicates import SIGNATURE, descend, near_duplicates, regrown, trees_for
 from churnlens.llm.scratch import Scratch
 
 
@@ -67,6 +70,24 @@ def test_large_groups_of_copies_are_compared_in_blocks(spark):
     assert {r[0]: r[1:] for r in result(spark, docs, width=3, percent=85, largest=8, rounds=2)} == want
 
 
+def test_pairs_at_the_threshold_meet_in_nodes_that_branch_on():
+    """Made-up signatures of 1000 pairs that agree in 80 % of their tokens, all of whose nodes are crowded."""
+    rng = np.random.default_rng(1)
+    one = rng.integers(0, 2**32, (1000, SIGNATURE), dtype=np.uint32)
+    other = np.where(rng.random(one.shape) < 0.8, one, one + np.uint32(1))
+    apart = np.arange(1000)
+    for root in mix(np.arange(1, 1 + trees_for(0.8, 0.999999, 3), dtype=np.uint64)):
+        pairs, nodes = apart, np.full(len(apart), root)
+        for turn in range(3):
+            met = set()
+            for start in regrown(nodes) if turn else [nodes]:
+                left, right = ({(int(pairs[r]), int(n)) for n, r in zip(*descend(start, t[pairs], 0.8), strict=True)} for t in (one, other))
+                met |= left & right
+            pairs, nodes = np.array([p for p, _ in met], int), np.array([n for _, n in met], np.uint64)
+        apart = np.setdiff1d(apart, pairs)
+    assert not len(apart)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (3, "x " * 40_000)]
     assert sorted((r[0] or 0, r[2], r[3]) for r in result(spark, rows)) == [(0, None, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
