@@ -40,7 +40,8 @@ EXCEPTION = 0.2
 
 _TAG = "spdx license identifier"
 _EXPRESSION = re.compile(rb"spdx-license-identifier\s*:[ \t]*([^\r\n]*)", re.I)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+# Blanks and quotes may stand between tokens; identifiers begin and end with a letter, a digit or a plus sign.
+_TOKEN = re.compile(r"""[\s"'`]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)""")
 _WEIGHT = {"or": 1, "and": 2, "with": 3}
 
 # Bytes of A to Z go to lower case and ASCII separators to blanks; all beyond ASCII are part of words.
@@ -102,6 +103,25 @@ def evaluate(expression: str) -> tuple[set[str], float]:
     return values[0]
 
 
+def leading_expression(text: str) -> str:
+    """The first licence expression in ``text``, up to where nothing more can belong to it.
+
+    A tag often stands in a comment that is closed, or goes on, on the same line.
+    """
+    tokens, depth, operand = [], 0, True
+    found = _TOKEN.search(text)
+    while found:
+        token = found[1]
+        operator = token.lower() in _WEIGHT
+        if operand != (not operator and token != ")") or token == ")" and not depth:
+            break
+        depth += (token == "(") - (token == ")")
+        operand = operator or token == "("
+        tokens.append(token)
+        found = _TOKEN.match(text, found.end())
+    return " ".join(tokens)
+
+
 class LicenseScanner:
     def __init__(self, phrases: dict[str, str] | None = None, more: dict[str, str] | None = None):
         self.base = PHRASES if phrases is None else phrases
@@ -129,7 +149,7 @@ class LicenseScanner:
         if any(phrase == _TAG for _, phrase in found):
             for match in _EXPRESSION.finditer(data):
                 try:
-                    own, value = evaluate(match[1].decode("utf-8", "replace"))
+                    own, value = evaluate(leading_expression(match[1].decode("utf-8", "replace")))
                 except ValueError:
                     continue
                 labels |= own

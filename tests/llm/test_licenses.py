@@ -34,6 +34,19 @@ def test_tags_add_labels(spark):
     assert (row.base_labels, row.labels, row.score) == ("mit", "bsd,gpl,mit", 1.0)
 
 
+@pytest.mark.parametrize(("line", "labels", "score"), [
+    ("<!-- SPDX-License-Identifier: MIT -->", "mit", 1.0),
+    ("/* SPDX-License-Identifier: GPL-2.0-only OR MIT*/ int x;", "gpl,mit", 1.0),
+    ("(SPDX-License-Identifier: Apache-2.0) and more words", "apache", 0.9),
+    ("SPDX-License-Identifier: MIT Copyright 2020 the authors", "mit", 1.0),
+    ('license = "SPDX-License-Identifier: (GPL-3.0)"', "gpl", 0.4),
+    ("SPDX-License-Identifier: (MIT -->", "", 0.0),
+])
+def test_tags_end_where_the_expression_does(spark, line, labels, score):
+    row = license_notices(spark.createDataFrame([(1, line)], "doc_id long, text string")).first()
+    assert (row.labels, row.score) == (labels, score)
+
+
 def test_expressions():
     assert evaluate("MIT") == ({"mit"}, 1.0)
     assert evaluate("GPL-2.0+ with Classpath-exception-2.0") == ({"gpl"}, pytest.approx(0.6))
