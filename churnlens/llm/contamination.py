@@ -3,7 +3,8 @@
 The index holds one posting ``(doc_id, pos, term)`` per word occurrence.  Each
 stretch of ``window`` benchmark words is looked up from its rarest words: their
 posting lists, shifted by the words' offsets, meet where the stretch may stand,
-and only there are the other words' postings compared.
+and only there are the other words' postings compared.  An item of which some words
+may differ is looked up from so many of its rarest words that some must be in place.
 """
 
 from __future__ import annotations
@@ -53,14 +54,17 @@ def contamination(
     item_terms = scratch.store("item_terms", items.join(terms, "word").select("item", "item_id", "n", "ipos", "term"))
     index = scratch.store("index", postings(docs, terms))
 
-    anchors = scratch.store("anchors", _rarest_places(item_terms, index, window, rarest))
+    counts = scratch.store("counts", index.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences")))
+    anchors = scratch.store("anchors", _rarest_places(item_terms, counts, window, rarest).withColumn("near", F.lit(False)).union(
+        _near_places(item_terms, counts, near_share, rarest).withColumn("near", F.lit(True))
+    ))
     places = scratch.store(
         "places",
         index.join(small_side(anchors), "term")
-        .groupBy("doc_id", "item", (F.col("pos") - F.col("ipos")).alias("shift"))
+        .groupBy("doc_id", "item", (F.col("pos") - F.col("ipos")).alias("shift"), "near")
         .agg(F.count(F.lit(1)).alias("met"), F.first("needed").alias("needed"))
         .where("met >= needed")
-        .select("doc_id", "item", "shift"),
+        .select("doc_id", "item", "shift").distinct(),
     )
     wanted = places.join(small_side(item_terms), "item").withColumn("pos", F.col("shift") + F.col("ipos"))
     touched = small_side(scratch.store("touched", places.select("doc_id").distinct()))
@@ -115,10 +119,24 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return occurrences.join(small_side(terms), "word").select("doc_id", "pos", "term")
 
 
-def _rarest_places(item_terms: DataFrame, index: DataFrame, window: int, rarest: int) -> DataFrame:
+def _near_places(item_terms: DataFrame, counts: DataFrame, near_share: float, rarest: int) -> DataFrame:
+    """The ``rarest`` least frequent places of each item, and one more for each word that may differ.
+
+    However the differing words are spread, ``needed`` of these places are met.
+    """
+    differing = F.col("n") - F.ceil(near_share * F.col("n"))
+    return (
+        item_terms.join(counts, "term", "left")
+        .withColumn("place", F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("occurrences"), "ipos")))
+        .withColumn("anchors", F.least(F.col("n").cast("long"), differing + rarest))
+        .where("place <= anchors")
+        .select("item", "ipos", "term", (F.col("anchors") - differing).cast("int").alias("needed"))
+    )
+
+
+def _rarest_places(item_terms: DataFrame, counts: DataFrame, window: int, rarest: int) -> DataFrame:
     """The places in items from which every window can be found: the ``rarest`` least
     frequent of its words that the documents have at all."""
-    counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
     length = F.least(F.col("n"), F.lit(window))
     one = Window.partitionBy("item", "start")
     return (

@@ -49,6 +49,20 @@ def test_matches_a_direct_search(spark):
     assert got == expected(docs, items)
 
 
+def test_near_matches_without_the_rarest_words(spark):
+    """The three changed words are the only ones that are rare in the documents."""
+    words = ["the"] * 15
+    words[2], words[7], words[12] = "rare", "rarer", "rarest"
+    common = [f"c{i}" if w == "the" else w for i, w in enumerate(words)]
+    item = " ".join(common)
+    edited = " ".join("changed" if w.startswith("rare") else w for w in common)
+    others = [(10 + i, " ".join(w for w in reversed(common) if not w.startswith("rare"))) for i in range(5)]
+    docs = [(1, edited), (2, edited.replace("c0 ", "changed ")), (3, "rare"), (4, "rarer"), (5, "rarest"), *others]
+    got = result(spark, docs, [(7, item)])
+    assert {i: r.n_near_items for i, r in got.items() if r.n_near_items} == {1: 1}
+    assert not any(r.contaminated for r in got.values())
+
+
 def test_near_matches_and_empty_tables(spark):
     item = " ".join(f"w{i}" for i in range(20))
     edited = item.replace("w9 ", "changed ").replace("w10 ", "changed ")
