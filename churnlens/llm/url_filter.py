@@ -15,13 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.hashing import span_hashes
+from churnlens.llm.hashing import mix, span_hashes
 from churnlens.llm.words import ascii_lower
 
 #: Longest run of characters that is counted: five characters and the one they foretell.
 ORDER = 6
-#: Counters per model and length; runs are hashed to them, which bounds the models' size.
-SLOTS = 2**16
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -46,37 +44,47 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 @dataclass
 class UrlModel:
-    """Counts of character runs by verdict (0 reject, 1 accept), length and slot."""
+    """Counts of every different character run by verdict (0 reject, 1 accept); ``keys`` are the runs' sorted hashes."""
 
+    keys: np.ndarray
     counts: np.ndarray
     threshold: float = 0.0
     smoothing: float = 2.0
 
     def __post_init__(self):
-        self.totals = self.counts[:, 0].sum(axis=1)
+        # Each character ends one run of each length.
+        self.totals = self.counts.sum(axis=1) / ORDER
+        self.padded_keys = np.append(self.keys, np.uint64(0))
+        self.padded_counts = np.column_stack([self.counts, np.zeros(2)])
+
+    def seen(self, text: str) -> np.ndarray:
+        """How often the runs of a text were counted, by verdict, length and last character."""
+        own = runs(text)
+        at = np.searchsorted(self.keys, own)
+        return self.padded_counts[:, np.where(self.padded_keys[at] == own, at, len(self.keys))]
 
     def difference(self, text: str) -> float:
         """Log-likelihood of acceptance less that of rejection, per character."""
-        slots = runs(text)
-        chance = np.full((2, slots.shape[1]), 1 / 256)
+        counts = self.seen(text)
+        chance = np.full((2, counts.shape[2]), 1 / 256)
         for length in range(ORDER):
-            seen = self.counts[:, length, slots[length]]
+            seen = counts[:, length]
             context = self.totals[:, None]
             if length:  # how often the run stood without its last character
-                context = np.column_stack([np.zeros(2), self.counts[:, length - 1, slots[length - 1, :-1]]])
+                context = np.column_stack([np.zeros(2), counts[:, length - 1, :-1]])
             chance = (seen + self.smoothing * chance) / (np.maximum(context, seen) + self.smoothing)
         logs = np.log(chance[:, ORDER - 1 :]).sum(axis=1)
-        return float((logs[1] - logs[0]) / (slots.shape[1] - ORDER + 1))
+        return float((logs[1] - logs[0]) / (counts.shape[2] - ORDER + 1))
 
 
 def runs(text: str) -> np.ndarray:
-    """For each length up to ``ORDER`` and each character the slot of the run that ends there.
+    """For each length up to ``ORDER`` and each character the hash of the run that ends there.
 
     ``ORDER`` - 1 marks stand before the text, and one behind it.
     """
     data = np.frombuffer(b"\x02" * (ORDER - 1) + text.encode("utf-8", "surrogatepass") + b"\x03", np.uint8)
     ends = np.arange(1, len(data) + 1)
-    return np.array([(span_hashes(data, np.maximum(0, ends - n), ends) % np.uint64(SLOTS)).astype(np.int64) for n in range(1, ORDER + 1)])
+    return np.array([mix(span_hashes(data, np.maximum(0, ends - n), ends) + np.uint64(n)) for n in range(1, ORDER + 1)])
 
 
 def fit_urls(decided: DataFrame) -> UrlModel:
@@ -89,19 +97,16 @@ def fit_urls(decided: DataFrame) -> UrlModel:
     aside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, ORDER, SLOTS), np.int64)
         for batch in batches:
-            for text, accepted in zip(batch["text"], batch["accepted"], strict=True):
-                for length, slots in enumerate(runs(text)):
-                    np.add.at(counts[int(accepted), length], slots, 1)
-        at = np.flatnonzero(counts)
-        yield pd.DataFrame({"slot": at, "n": counts.ravel()[at]})
-
-    rows = decided.where(~aside).select("text", "accepted").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    table = rows.toPandas()  # at most 2 x ORDER x SLOTS rows
-    counts = np.zeros(2 * ORDER * SLOTS)
-    counts[table["slot"].to_numpy(int)] = table["n"].to_numpy(float)
-    model = UrlModel(counts.reshape(2, ORDER, SLOTS))
+            for accepted, texts in batch.groupby("accepted")["text"]:
+                own, n = np.unique(np.concatenate([runs(t).ravel() for t in texts]), return_counts=True)
+                yield pd.DataFrame({"run": own.view(np.int64), "rejected": n * (not accepted), "accepted": n * bool(accepted)})
+
+    rows = decided.where(~aside).select("text", "accepted").mapInPandas(count, "run long, rejected long, accepted long")
+    table = rows.groupBy("run").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toPandas()
+    keys = table["run"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    model = UrlModel(keys[order], table[["rejected", "accepted"]].to_numpy(float).T[:, order])
 
     step = 0.01  # differences are gathered in steps of this size
     differences = with_difference(decided.where(aside), model)
@@ -116,7 +121,9 @@ def fit_urls(decided: DataFrame) -> UrlModel:
     lost = np.concatenate([[0], np.cumsum(accepted)]) / accepted.sum()
     let_in = 1 - np.concatenate([[0], np.cumsum(rejected)]) / rejected.sum()
     steps = np.concatenate([held["step"].to_numpy(float), [held["step"].max() + 1]])
-    model.threshold = float(steps[np.argmin(lost + let_in)] - 0.5) * step
+    best = int(np.argmin(lost + let_in))
+    # In the middle of the gap, as undecided URLs resemble either kind less than these do.
+    model.threshold = float((steps[best - 1] if best else steps[0] - 1) + steps[best]) / 2 * step
     return model
 
 

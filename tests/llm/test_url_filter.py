@@ -2,7 +2,7 @@
 
 import random
 
-from churnlens.llm.url_filter import filter_urls
+from churnlens.llm.url_filter import filter_urls, fit_urls
 
 RULES = {"org/": "allow", "example.org/es/": "block", "com/bad/": "block", "com/good/": "allow"}
 
@@ -31,5 +31,14 @@ def test_undecided_urls_follow_what_they_look_like(spark):
     assert found[:50].count("allow") >= 48 and found[50:].count("block") >= 48
 
 
+def test_runs_do_not_share_counts(spark):
+    """Made-up texts with some 200000 different runs, and one that has none of them."""
+    rng = random.Random(6)
+    texts = [("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(60)), i % 2 == 0) for i in range(3000)]
+    model = fit_urls(spark.createDataFrame(texts, "text string, accepted boolean"))
+    assert not model.seen("0123456789" * 20)[:, :, 5:-1].any()
+    assert model.seen(texts[0][0])[:, 0, 5:-1].all()
+
+
 def test_empty_table(spark):
     assert verdicts(spark, []) == []
