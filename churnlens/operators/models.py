@@ -11,15 +11,14 @@ never used for training, so quality can be measured honestly.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     CountVectorizer,
-    HashingTF,
-    IDF,
-    IndexToString,
     OneHotEncoder,
     RegexTokenizer,
     StandardScaler,
@@ -29,7 +28,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.analyses import MISSING_FEEDBACK, TERM_SEPARATOR
@@ -39,7 +38,7 @@ from churnlens.operators.customer360 import (
     RISK_TICKET_VOLUME_ABOVE,
 )
 from churnlens.settings import DEFAULT_AS_OF, as_date
-from churnlens.sources.tables import checkpoint_root
+from churnlens.sources.tables import checkpoint_root, read_table, write_table
 
 SEED = 20240101
 
@@ -246,43 +245,77 @@ def usable_feedback(churn: DataFrame) -> Column:
     return (F.col("feedback_text") != MISSING_FEEDBACK) & (F.trim(F.col("feedback_text")) != "")
 
 
-def reason_pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="reason_code", outputCol="label"),
-        RegexTokenizer(inputCol="feedback_text", outputCol="tokens", pattern=TERM_SEPARATOR, gaps=True,
-                       toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=2**20),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
-                           maxIter=200, family="multinomial"),
-    ])
+@dataclass
+class ReasonModel:
+    """A multinomial naive Bayes model of churn reasons, held as two tables.
+
+    ``classes`` has one row per reason: its log prior and the log weight of a
+    known term that it was never given for.  ``terms`` has one row per term and
+    reason seen together: what that adds to the log weight.
+    """
+
+    classes: DataFrame
+    terms: DataFrame
+
+
+def _feedback_tokens(churn: DataFrame, *columns: str) -> DataFrame:
+    """One row per term of each event with usable feedback."""
+    terms = F.split(F.lower("feedback_text"), TERM_SEPARATOR)
+    return churn.filter(usable_feedback(churn)).select(*columns, F.explode(terms).alias("term")).filter("term <> ''")
 
 
-def fit_reason_model(churn: DataFrame) -> PipelineModel:
-    """Fit the reason classifier on labelled events with usable feedback outside the test set."""
-    usable = churn.filter(usable_feedback(churn))
-    train = usable.filter(F.col("reason_code").isNotNull() & ~held_out("churn_event_id"))
-    return reason_pipeline().fit(train.select("churn_event_id", "reason_code", "feedback_text"))
+def fit_reason_model(churn: DataFrame, root: str | None = None) -> ReasonModel:
+    """Fit the reason classifier on labelled events with usable feedback outside the test set.
+
+    Term counts are grouped and joined as tables, so neither the vocabulary nor
+    the model has to fit the driver.  With ``root`` both tables are stored there.
+    """
+    train = churn.filter(usable_feedback(churn) & F.col("reason_code").isNotNull() & ~held_out("churn_event_id"))
+    counts = _feedback_tokens(train, "reason_code").groupBy("reason_code", "term").agg(F.count(F.lit(1)).alias("n"))
+    events, vocabulary = train.count(), counts.select("term").distinct().count()
+    classes = (
+        train.groupBy("reason_code").agg(F.count(F.lit(1)).alias("events"))
+        .join(counts.groupBy("reason_code").agg(F.sum("n").alias("tokens")), "reason_code", "left")
+        .select("reason_code", F.log(F.col("events") / events).alias("prior"),
+                (-F.log(F.coalesce("tokens", F.lit(0)) + vocabulary + 1)).alias("unseen"))
+    )
+    terms = counts.select("reason_code", "term", F.log(F.col("n") + 1).alias("gain"))
+    if root:
+        return ReasonModel(write_table(classes, root, "classes"), write_table(terms, root, "terms"))
+    return ReasonModel(classes, terms)
 
 
-def predict_reasons(model: PipelineModel, churn: DataFrame) -> DataFrame:
-    """Predicted reason of every event with usable feedback, one of the reasons seen in training."""
-    usable = churn.filter(usable_feedback(churn)).select("churn_event_id", "feedback_text")
-    labels = model.stages[0].labelsArray[0]
-    scored = model.transform(usable.withColumn("reason_code", F.lit(labels[0])))
-    to_reason = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=labels)
-    return to_reason.transform(scored).select("churn_event_id", "predicted_reason")
+def load_reason_model(spark: SparkSession, root: str) -> ReasonModel:
+    """The newest model that :func:`fit_reason_model` stored under ``root``."""
+    return ReasonModel(read_table(spark, root, "classes"), read_table(spark, root, "terms"))
+
+
+def predict_reasons(model: ReasonModel, churn: DataFrame) -> DataFrame:
+    """Predicted reason of every event with usable feedback, one of the reasons seen in training.
+
+    Terms unknown to the model count for nothing; equal scores go to the greatest reason.
+    """
+    found = _feedback_tokens(churn, "churn_event_id").join(model.terms, "term")
+    gains = found.groupBy("churn_event_id", "reason_code").agg(F.sum("gain").alias("gain"))
+    known = _feedback_tokens(churn, "churn_event_id").join(model.terms.select("term").distinct(), "term", "left_semi")
+    sizes = known.groupBy("churn_event_id").agg(F.count(F.lit(1)).alias("known"))
+    # Reasons are a handful of codes, so every event is scored against all of them.
+    classes = [F.struct(*[F.lit(v).alias(c) for c, v in r.asDict().items()]) for r in model.classes.collect()]
+    classes = F.array(*classes).cast("array<struct<reason_code:string,prior:double,unseen:double>>")
+    every = churn.filter(usable_feedback(churn)).select("churn_event_id", F.inline(classes))
+    score = F.col("prior") + F.coalesce("known", F.lit(0)) * F.col("unseen") + F.coalesce("gain", F.lit(0.0))
+    scored = every.join(sizes, "churn_event_id", "left").join(gains, ["churn_event_id", "reason_code"], "left")
+    # Rounded, so that the order in which gains were added never decides.
+    best = F.max(F.struct(F.round(score, 9), "reason_code")).alias("best")
+    return scored.groupBy("churn_event_id").agg(best).select("churn_event_id", F.col("best.reason_code").alias("predicted_reason"))
 
 
 def churn_reason_from_feedback(churn: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit the reason classifier, save it when ``model_path`` is given, and label every usable event.
 
-    Tokens are lower-cased, so the case of the feedback never changes a prediction.
+    Terms are lower-cased, so the case of the feedback never changes a prediction.
     """
-    model = fit_reason_model(churn)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return predict_reasons(model, churn)
+    return predict_reasons(fit_reason_model(churn, model_path), churn)
 
 
 # ---------------------------------------------------------------------------
