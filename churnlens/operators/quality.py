@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.load import LOADERS
 from churnlens.settings import DEFAULT_LOADED_AT
-from churnlens.sources.staging import STAGED_COLUMNS
+from churnlens.sources.staging import STAGED_COLUMNS, STAGED_FEEDS
 
 # Declared maximum lengths (characters) of the raw tables' text columns.
 ID_LENGTH = 30
@@ -255,7 +255,8 @@ def rejected_rows(feeds: dict[str, DataFrame], loaded_at=None) -> DataFrame:
 
 def _null_profile_sql() -> str:
     selects = []
-    for feed, cols in STAGED_COLUMNS.items():
+    for feed in STAGED_FEEDS:
+        cols = STAGED_COLUMNS[feed]
         for c in (*cols, "extracted_at"):
             selects.append(
                 f"SELECT '{feed}' AS table_name, '{c}' AS column_name, "
@@ -328,7 +329,8 @@ ORPHAN_REPORT_SQL = _orphan_sql()
 
 def _duplicate_sql() -> str:
     parts = []
-    for feed, cols in STAGED_COLUMNS.items():
+    for feed in STAGED_FEEDS:
+        cols = STAGED_COLUMNS[feed]
         all_cols = ", ".join((*cols, "extracted_at"))
         id_col = cols[0]
         parts.append(
@@ -351,7 +353,8 @@ def _rejected_sql() -> str:
     from churnlens.sqltext import with_steps
 
     parts = []
-    for feed, cols in STAGED_COLUMNS.items():
+    for feed in STAGED_FEEDS:
+        cols = STAGED_COLUMNS[feed]
         id_col = cols[0]
         parts.append(
             f"SELECT '{feed}' AS table_name, 'missing_id' AS reason, CAST(NULL AS VARCHAR) AS source_id, "

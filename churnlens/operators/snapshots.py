@@ -25,6 +25,7 @@ from churnlens.operators.dimensions import dim_feature
 from churnlens.operators.facts import FACT_FEATURE_USAGE_SQL
 from churnlens.operators.load import LOAD_STEPS_SQL
 from churnlens.settings import DEFAULT_CALENDAR, as_date
+from churnlens.sources.tables import read_if_present
 from churnlens.sqltext import with_steps
 
 
@@ -106,6 +107,22 @@ def merge_usage_batches(spark: SparkSession, store: str, usage: DataFrame) -> No
     )
 
 
+def merge_new_extracts(spark: SparkSession, store: str, usage: DataFrame) -> None:
+    """Merge the clean usage rows exported after everything that the store already holds.
+
+    The batch is named by its last ``extracted_at``, so the store itself records how
+    far the extracts were merged.  ``usage`` may hold the whole history or only what
+    is new: rows up to the recorded time are skipped, before they are summed.
+    """
+    batches = read_if_present(spark, f"{store}/batches")
+    done = None if batches is None else batches.agg(F.max("batch_id")).first()[0]
+    exported = F.date_format("extracted_at", "yyyyMMdd'T'HHmmssSSSSSS")
+    fresh = usage if done is None else usage.filter(exported > done)
+    last = fresh.agg(F.max(exported)).first()[0]
+    if last is not None:
+        merge_usage_batch(spark, store, fresh.filter(exported <= last), last)
+
+
 def usage_fact_from_store(spark: SparkSession, store: str, calendar=DEFAULT_CALENDAR) -> DataFrame:
     """The daily usage fact (subscription, feature key, day) from the additive store.
 

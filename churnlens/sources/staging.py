@@ -36,9 +36,15 @@ STAGED_COLUMNS: dict[str, tuple[str, ...]] = {
         "usage_id", "subscription_id", "usage_date", "feature_name", "usage_count",
         "usage_duration_secs", "error_count", "is_beta_feature",
     ),
+    "stg_plan_changes": (
+        "change_id", "subscription_id", "changed_on", "old_plan_tier", "new_plan_tier",
+        "old_seats", "new_seats", "old_mrr_amount", "new_mrr_amount",
+    ),
+    "stg_ticket_texts": ("ticket_id", "subject", "description"),
 }
 
-STAGED_FEEDS = tuple(STAGED_COLUMNS)
+#: The feeds that every warehouse refresh loads; the others are read by the jobs that need them.
+STAGED_FEEDS = ("stg_accounts", "stg_subscriptions", "stg_churn_events", "stg_support_tickets", "stg_feature_usage")
 
 
 def staged_schema(feed: str) -> StructType:
@@ -72,5 +78,5 @@ def read_staged(spark: SparkSession, root: str, feed: str, fmt: str = "parquet")
 
 
 def read_all_staged(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All five staged feeds by name."""
+    """The five feeds of the warehouse by name."""
     return {feed: read_staged(spark, root, feed, fmt) for feed in STAGED_FEEDS}

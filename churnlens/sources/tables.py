@@ -12,14 +12,20 @@ operator of the warehouse.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WAREHOUSE_DIR_KEY = "churnlens.warehouse.dir"
 
+#: A table's pointer has one row per version: its name and its schema as JSON.
+POINTER_SCHEMA = "version string, schema string"
+
 
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the warehouse tables for this session."""
@@ -67,9 +73,10 @@ def write_table(
     else:
         writer = df.write.format("parquet")
     writer.save(path)
-    pointer = df.sparkSession.createDataFrame([(version,)], "version string").coalesce(1)
+    pointer = df.sparkSession.createDataFrame([(version, df.schema.json())], POINTER_SCHEMA).coalesce(1)
     pointer.write.mode("append").parquet(f"{table_path(root, name)}/pointer")
-    stored = df.sparkSession.read.parquet(path)
+    # Read with the written schema: an empty partitioned table has no file to tell it.
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     # Partition columns come back last; restore the declared column order.
     return stored.select(*df.columns)
 
@@ -79,10 +86,11 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet files under ``path``, or None if there is no such path; any other failure is raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -91,11 +99,14 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest version of a table, or None if it was never written."""
-    pointer = read_if_present(spark, f"{table_path(root, name)}/pointer")
+    pointer = read_if_present(spark, f"{table_path(root, name)}/pointer", POINTER_SCHEMA)
     if pointer is None:
         return None
-    version = pointer.agg({"version": "max"}).first()[0]
-    return spark.read.parquet(f"{table_path(root, name)}/versions/{version}")
+    newest = pointer.orderBy(F.desc("version")).first()
+    reader = spark.read
+    if newest.schema:
+        reader = reader.schema(StructType.fromJson(json.loads(newest.schema)))
+    return reader.parquet(f"{table_path(root, name)}/versions/{newest.version}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -115,8 +126,6 @@ def publish_views(views: dict[str, DataFrame]) -> list[str]:
 
 def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """One ``(table_name, row_count)`` row per table, counted in one Spark job."""
-    from pyspark.sql import functions as F
-
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from churnlens.sources.staging import STAGED_FEEDS
+from churnlens.sources.staging import STAGED_COLUMNS
 
 
 def data_dir(sf: str = "sf0.01") -> str:
@@ -19,7 +19,7 @@ def data_dir(sf: str = "sf0.01") -> str:
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for feed in STAGED_FEEDS:
+    for feed in STAGED_COLUMNS:
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{sf_dir}/{feed}.parquet')")
     return con
 

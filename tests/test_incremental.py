@@ -67,6 +67,24 @@ def test_additive_fact_any_batching(spark, scratch_dir):
         assert _rows(snapshots.usage_fact_from_store(spark, store)) == expected
 
 
+def test_new_extracts_add_to_the_fact_and_replays_change_nothing(spark, scratch_dir):
+    # Made-up usage of one day, exported twice in one month: 10 uses, then 5 more.
+    used = lambda id_, n, day: (id_, "s1", "2024-05-01", "dashboard", n, "1", "0", "0", dt.datetime(2024, 5, day))
+    raw = lambda *rows: clean_feature_usage(load_feature_usage(staged_frame(spark, "stg_feature_usage", rows)), keep_extracted_at=True)
+    total = lambda: [r.usage_count for r in snapshots.usage_fact_from_store(spark, scratch_dir).collect()]
+    snapshots.merge_new_extracts(spark, scratch_dir, raw(used("u1", "10", 2)))
+    assert total() == [10]
+    for feed in (raw(used("u2", "5", 3)), raw(used("u2", "5", 3)), raw(used("u1", "10", 2), used("u2", "5", 3)), raw()):
+        snapshots.merge_new_extracts(spark, scratch_dir, feed)
+        assert total() == [15]
+
+
+def test_empty_partitioned_table_keeps_its_schema(spark, scratch_dir):
+    nothing = spark.createDataFrame([], "account_id string, year int, month int")
+    assert write_table(nothing, scratch_dir, "t", partition_by=("year", "month")).collect() == []
+    assert dict(read_latest(spark, scratch_dir, "t").dtypes) == dict(nothing.dtypes)
+
+
 def test_unreadable_tables_are_no_missing_tables(spark, scratch_dir):
     assert read_latest(spark, scratch_dir, "t") is None
     write_table(spark.range(3), scratch_dir, "t")
