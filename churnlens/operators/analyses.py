@@ -101,7 +101,7 @@ def cohort_retention(accounts: DataFrame, churn: DataFrame, as_of=DEFAULT_AS_OF)
     aggregated first; the age grid has one row per cohort and age.
     """
     as_of = as_date(as_of)
-    last_churn = churn.groupBy("account_id").agg(F.max("churn_date").alias("churn_date"))
+    last_churn = churn.groupBy("account_id").agg(F.max("churn_date").alias("churn_date")).filter(F.col("churn_date") <= F.lit(as_of))
     members = (
         accounts.filter(F.col("signup_date").isNotNull())
         .select("account_id", month_start("signup_date").alias("cohort_month"))
@@ -511,7 +511,7 @@ FROM (SELECT cohort_month, CAST(count(*) AS BIGINT) AS size FROM members GROUP B
 """).replace("WITH ", f"""WITH members AS (
   SELECT CAST(date_trunc('month', a.signup_date) AS DATE) AS cohort_month, cs.churn_date
   FROM ({CLEAN_ACCOUNTS_SQL}) a LEFT JOIN (SELECT account_id, max(churn_date) AS churn_date FROM ({CLEAN_CHURN_EVENTS_SQL})
-  GROUP BY 1) cs ON cs.account_id = a.account_id WHERE a.signup_date IS NOT NULL
+  GROUP BY 1) cs ON cs.account_id = a.account_id AND cs.churn_date <= {_AS_OF} WHERE a.signup_date IS NOT NULL
 ), """, 1)
 
 RECURRING_REVENUE_TREND_SQL = with_steps(FACT_STEPS_SQL, """

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import analyses, customer360, dimensions, facts, quality, support, usage
+from churnlens.operators import analyses, backtest, customer360, dimensions, facts, plan_history, quality, support, usage
 from churnlens.operators.clean import CLEANERS
 from churnlens.operators.load import LOADERS
 from churnlens.plans import warehouse
@@ -510,14 +510,14 @@ def account_history_scd2_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT):
 
 
 def fact_feature_usage_incremental_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT, calendar=DEFAULT_CALENDAR):
-    """Merge the usage extracts, a batch per calendar month of export, into the additive daily usage fact."""
+    """Merge the usage extracts that arrived since the last run into the additive daily usage fact."""
     from churnlens.operators.clean import clean_feature_usage
-    from churnlens.operators.snapshots import merge_usage_batches, usage_fact_from_store
+    from churnlens.operators.snapshots import merge_new_extracts, usage_fact_from_store
 
     store = f"{source_root(spark, data_dir)}/fact_feature_usage_incremental"
     raw = LOADERS["stg_feature_usage"][1](read_staged(spark, data_dir, "stg_feature_usage"), loaded_at)
     usage = clean_feature_usage(raw, keep_extracted_at=True)
-    merge_usage_batches(spark, store, usage.withColumn("batch_id", F.substring(F.col("extracted_at").cast("string"), 1, 7)))
+    merge_new_extracts(spark, store, usage)
     return usage_fact_from_store(spark, store, calendar)
 
 
@@ -585,3 +585,46 @@ def churn_reason_mix_by_tier_job(spark, data_dir):
     """Churn reasons per account plan tier and churn stage."""
     layer = clean_layer(spark, data_dir)
     return analyses.churn_reason_mix_by_tier(layer.accounts, layer.churn_events)
+
+
+# ---------------------------------------------------------------------------
+# Plan changes over time
+# ---------------------------------------------------------------------------
+
+def _plan_history(spark, data_dir, layer: CleanLayer) -> DataFrame:
+    changes = plan_history.clean_plan_changes(read_staged(spark, data_dir, "stg_plan_changes"))
+    return plan_history.subscription_plan_history(layer.subscriptions, changes)
+
+
+def subscription_plan_history_job(spark, data_dir):
+    """Plan, seats and price of each subscription at any time, from its plan changes."""
+    return _plan_history(spark, data_dir, clean_layer(spark, data_dir))
+
+
+def mrr_expansion_contraction_job(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Monthly MRR from opening to closing: new, reactivated, expansion, contraction and churned revenue."""
+    return plan_history.mrr_expansion_contraction(_plan_history(spark, data_dir, clean_layer(spark, data_dir)), as_of)
+
+
+def cohort_lifetime_revenue_job(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Cumulative revenue per acquired account by signup cohort and age, to set against acquisition cost."""
+    layer = clean_layer(spark, data_dir)
+    return plan_history.cohort_lifetime_revenue(layer.accounts, _plan_history(spark, data_dir, layer), as_of)
+
+
+# ---------------------------------------------------------------------------
+# Risk signs against the churn that followed
+# ---------------------------------------------------------------------------
+
+def risk_score_backtest_job(spark, data_dir, as_of=DEFAULT_AS_OF, calendar=DEFAULT_CALENDAR, horizon=backtest.DEFAULT_HORIZON):
+    """Churn per risk level as it stood at the start of each month, free of hindsight."""
+    c = clean_layer(spark, data_dir)
+    return backtest.risk_score_backtest(
+        c.accounts, c.subscriptions, c.churn_events, c.feature_usage, c.support_tickets, as_of, calendar, horizon)
+
+
+def risk_flag_screening_job(spark, data_dir, as_of=DEFAULT_AS_OF, calendar=DEFAULT_CALENDAR, horizon=backtest.DEFAULT_HORIZON):
+    """How well five behavioural warning signs foretell churn."""
+    c = clean_layer(spark, data_dir)
+    return backtest.risk_flag_screening(c.accounts, c.subscriptions, c.churn_events, c.feature_usage, c.support_tickets,
+                                        _plan_history(spark, data_dir, c), as_of, calendar, horizon)

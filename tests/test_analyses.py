@@ -1,5 +1,6 @@
 """Churn analyses of a handful of made-up accounts, with results worked out by hand."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -51,3 +52,11 @@ def test_support_by_stage(view):
     stages = by_first(analyses.support_by_churn_stage(view))
     assert (stages["Early"]["total_tickets"], stages["Early"]["high_priority_tickets"], stages["Early"]["mean_resolution_days"]) == (6, 3, 4.0)
     assert (stages["Not Churned"]["accounts_with_tickets"], stages["Not Churned"]["mean_resolution_days"]) == (1, 5.0)
+
+
+def test_retention_ignores_churn_after_a_date_inside_a_month(spark):
+    day = dt.date
+    accounts = spark.createDataFrame([("a", day(2024, 1, 5)), ("b", day(2024, 1, 9)), ("c", day(2024, 1, 9))], "account_id string, signup_date date")
+    churn = spark.createDataFrame([("a", day(2024, 2, 10)), ("b", day(2024, 2, 20))], "account_id string, churn_date date")
+    rows = sorted(analyses.cohort_retention(accounts, churn, as_of=day(2024, 2, 15)).collect())
+    assert [(r.age_months, r.cohort_size, r.retained) for r in rows] == [(0, 3, 3), (1, 3, 2)]
