@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import analyses, backtest, customer360, dimensions, facts, plan_history, quality, support, usage
 from churnlens.operators.clean import CLEANERS
 from churnlens.operators.load import LOADERS
-from churnlens.plans import warehouse
+from churnlens.plans import report, warehouse
 from churnlens.plans.layers import CleanLayer, clean_layer, raw_layer, staged
 from churnlens.settings import DEFAULT_AS_OF, DEFAULT_CALENDAR, DEFAULT_LOADED_AT
 from churnlens.sources.staging import read_staged
@@ -476,6 +476,18 @@ def warehouse_refresh_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT, as_of=DE
                                        calendar)
 
 
+def churn_report_refresh_job(spark, data_dir, as_of=DEFAULT_AS_OF, calendar=DEFAULT_CALENDAR):
+    """Rebuild the churn report from the warehouse that the latest refresh of these feeds stored.
+
+    The staged feeds are read only if no refresh of them has finished yet.
+    """
+    root = f"{warehouse_root(spark)}/warehouse"
+    if warehouse.latest_run(spark, root, data_dir) is None:
+        warehouse_refresh_job(spark, data_dir, as_of=as_of, calendar=calendar)
+    clean = warehouse.stored_clean_layer(spark, root, warehouse.latest_run(spark, root, data_dir))
+    return report.refresh_report(spark, clean, f"{source_root(spark, data_dir)}/churn_report", as_of, calendar)
+
+
 # ---------------------------------------------------------------------------
 # Incremental maintenance
 # ---------------------------------------------------------------------------

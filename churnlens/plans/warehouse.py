@@ -150,13 +150,18 @@ def publish_customer_360(clean: CleanLayer, as_of=DEFAULT_AS_OF) -> dict[str, Da
     return views
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """The newest run recorded in the manifest, or None before the first refresh."""
-    manifest = read_if_present(spark, f"{root}/manifest")
+#: The manifest has one row per finished run and table; ``source`` is the folder of the staged feeds.
+MANIFEST_SCHEMA = "table_name string, row_count long, source string, run_id string"
+
+
+def latest_run(spark: SparkSession, root: str, source: str | None = None) -> str | None:
+    """The newest finished run, of the feeds in folder ``source`` if given; None before the first refresh."""
+    manifest = read_if_present(spark, f"{root}/manifest", MANIFEST_SCHEMA)
     if manifest is None:
         return None
-    row = manifest.agg(F.max("run_id").alias("r")).first()
-    return row["r"] if row else None
+    if source is not None:
+        manifest = manifest.filter(F.col("source") == source.rstrip("/"))
+    return manifest.agg(F.max("run_id")).first()[0]
 
 
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -167,6 +172,12 @@ def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, f"{root}/runs/{run}", name)
 
 
+def stored_clean_layer(spark: SparkSession, root: str, run_id: str) -> CleanLayer:
+    """The clean layer that a finished refresh stored."""
+    tables = [read_table(spark, f"{root}/runs/{run_id}", name) for name in CLEAN_TABLES]
+    return CleanLayer(*tables)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -197,6 +208,6 @@ def refresh_warehouse(
     tables = [*raw.items(), *clean.as_dict().items()]
     tables += [(n, star[n]) for n in DIMENSION_TABLES + FACT_TABLES] + list(views.items())
     counts = write_table(row_counts(spark, tables), run_root, "row_counts")
-    manifest = counts.select(F.lit(run_id).alias("run_id"), "table_name", "row_count")
+    manifest = counts.select("table_name", "row_count", F.lit(data_dir.rstrip("/")).alias("source"), F.lit(run_id).alias("run_id"))
     manifest.write.mode("append").partitionBy("run_id").parquet(f"{root.rstrip('/')}/manifest")
     return counts

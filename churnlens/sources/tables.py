@@ -97,16 +97,23 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
         raise
 
 
-def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The newest version of a table, or None if it was never written."""
+def _newest_version(spark: SparkSession, root: str, name: str) -> tuple[str, StructType | None] | None:
+    """Folder and schema of the newest version of a table, or None if it was never written."""
     pointer = read_if_present(spark, f"{table_path(root, name)}/pointer", POINTER_SCHEMA)
     if pointer is None:
         return None
     newest = pointer.orderBy(F.desc("version")).first()
-    reader = spark.read
-    if newest.schema:
-        reader = reader.schema(StructType.fromJson(json.loads(newest.schema)))
-    return reader.parquet(f"{table_path(root, name)}/versions/{newest.version}")
+    schema = StructType.fromJson(json.loads(newest.schema)) if newest.schema else None
+    return f"{table_path(root, name)}/versions/{newest.version}", schema
+
+
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The newest version of a table, or None if it was never written."""
+    found = _newest_version(spark, root, name)
+    if found is None:
+        return None
+    path, schema = found
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -124,6 +131,22 @@ def publish_views(views: dict[str, DataFrame]) -> list[str]:
     return list(views)
 
 
+def publish_stored(spark: SparkSession, root: str, names: Iterable[str]) -> None:
+    """Make the newest versions of stored tables readable by name in this and all later sessions.
+
+    Each name becomes a view in the session's catalogue, which outlives the session
+    where the catalogue is a metastore.  Replacing a view is one step, so a reader
+    finds either the earlier version or the new one.
+    """
+    for name in names:
+        found = _newest_version(spark, root, name)
+        if found is None:
+            raise FileNotFoundError(f"no table {name} under {root}")
+        spark.catalog.dropTempView(name)  # a session's own view would hide the lasting one
+        path = found[0].replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """One ``(table_name, row_count)`` row per table, counted in one Spark job."""
     parts = [
