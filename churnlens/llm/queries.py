@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.contamination import contamination
 from churnlens.llm.licenses import license_notices
+from churnlens.llm.mixture import mix
 from churnlens.llm.near_duplicates import near_duplicates
 from churnlens.llm.pieces import decode, encode, load_pieces
 from churnlens.llm.quality_classifier import fit_quality, quality
@@ -98,3 +99,8 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base")).alias("base_failed"), passes("v2").alias("kept"), "failures",
     )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mixture takes that weighs the sources 1, 2 and 3 in turn."""
+    return mix(_table(spark, data_dir, "documents"), weights=(1, 2, 3), most=3)
