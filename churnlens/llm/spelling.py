@@ -34,7 +34,7 @@ TOP_LEVELS = 7
 #: Words of a subtree above which more levels part the work.
 SUBTREE_WORDS = 20_000
 #: Words of a node up to which all of them are compared with what reaches it.
-LEAF_WORDS = 24
+LEAF_WORDS = 40
 
 
 def letter_runs(docs: DataFrame) -> DataFrame:
@@ -119,6 +119,31 @@ def _candidates(counts: np.ndarray, members: int) -> Iterator[tuple[np.ndarray,
             yield ours, theirs
 
 
+class _Ends:
+    """The letters of words from both ends, a byte each, to see in bulk which pairs can differ by one letter."""
+
+    WIDTH = 24
+
+    def __init__(self, words: list[str]):
+        self.sizes = np.array([len(w) for w in words])
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        owner = np.repeat(np.arange(len(words)), self.sizes)
+        place = np.arange(len(letters)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.first, self.last = (np.zeros((len(words), self.WIDTH), np.uint8) for _ in range(2))
+        for table, at in ((self.first, place), (self.last, self.sizes[owner] - 1 - place)):
+            near = at < self.WIDTH
+            table[owner[near], at[near]] = letters[near] & 255
+
+    def may_be_near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether all letters but one lie in what two words begin and end with alike; true for very long words."""
+        alike = 0
+        for table in (self.first, self.last):
+            differ = table[a] != table[b]
+            alike = alike + np.where(differ.any(axis=1), differ.argmax(axis=1), self.WIDTH)
+        longer = np.maximum(self.sizes[a], self.sizes[b])
+        return (alike >= longer - 1) | (longer > self.WIDTH)
+
+
 def one_edit(a: str, b: str) -> bool:
     """Whether exactly one inserted, deleted or replaced character turns ``a`` into ``b``."""
     if len(a) > len(b):
@@ -133,9 +158,10 @@ def _near_words(subtree: pd.DataFrame) -> pd.DataFrame:
     """Both directions of each pair of near words that meet in a subtree."""
     subtree = subtree.sort_values("visitor", kind="stable")
     words, n = subtree["word"].tolist(), subtree["n"].to_numpy()
-    a, b = [], []
+    ends, a, b = _Ends(words), [], []
     for ours, theirs in _candidates(_counts(words), int((~subtree["visitor"]).sum())):
-        for i, j in zip(ours.tolist(), theirs.tolist()):
+        likely = ends.may_be_near(ours, theirs)
+        for i, j in zip(ours[likely].tolist(), theirs[likely].tolist()):
             if one_edit(words[i], words[j]):
                 a.append(i)
                 b.append(j)
