@@ -1,13 +1,18 @@
 """Streams resume after a stop without losing or repeating rows."""
 
+import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators.load import load_feature_usage
 from churnlens.sources.staging import read_staged
 from churnlens.streaming import usage as streams
+from churnlens.streaming.store import BatchStore
 from tests.compare import normalise_rows
+from tests.conftest import staged_frame
 
 
 def _rows(df):
@@ -31,7 +36,7 @@ def test_ingest_resumes_after_restart(spark, scratch_dir):
     _land(spark, landing, "second", staged.filter(~cut), 3)
     streams.ingest_usage(spark, landing + "/*", sink, checkpoint, files_per_batch=1)
     streams.ingest_usage(spark, landing + "/*", sink, checkpoint, files_per_batch=1)
-    got = spark.read.parquet(sink).drop("created_at")
+    got = streams.ingested_usage(spark, sink).drop("created_at")
     expected = load_feature_usage(staged).drop("created_at")
     assert _rows(got) == _rows(expected)
 
@@ -53,13 +58,52 @@ def test_daily_counts_equal_batch_aggregate(spark, scratch_dir):
     assert _rows(got) == _rows(expected)
 
 
-def test_alerts_emitted_once(spark, scratch_dir):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    staged = read_staged(spark, data, "stg_support_tickets")
-    landing = _land(spark, scratch_dir, "landing", staged, 4)
-    state, checkpoint = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "checkpoint")
-    alerts_table = os.path.join(scratch_dir, "alerts")
-    streams.track_escalations(spark, landing, state, checkpoint, files_per_batch=1)
-    first = streams.emit_new_alerts(spark, state, alerts_table).count()
-    again = streams.emit_new_alerts(spark, state, alerts_table).count()
-    assert first == again == streams.escalation_alerts(spark, state).count()
+def _tickets(spark, *rows):
+    """Made-up urgent tickets: (ticket, account, day of April 2024), exported a day later."""
+    return staged_frame(spark, "stg_support_tickets", [
+        (ticket, account, f"2024-04-{day:02}", None, None, " Urgent ", None, None, "0", dt.datetime(2024, 4, day + 1)) for ticket, account, day in rows])
+
+
+def test_alerts_are_raised_once_while_the_stream_runs(spark, scratch_dir):
+    landing, state, checkpoint = (os.path.join(scratch_dir, d) for d in ("landing", "state", "checkpoint"))
+    alerts = lambda: sorted((r.account_id or "", r.week_start.day, r.urgent_tickets) for r in streams.escalation_alerts(spark, state).collect())
+    raised = lambda: streams.raised_alerts(spark, state).count()
+
+    def arrive(*rows):
+        _tickets(spark, *rows).coalesce(1).write.mode("append").parquet(landing)
+        streams.track_escalations(spark, landing, state, checkpoint, files_per_batch=1)
+
+    arrive(("t1", "a", 1), ("t2", "a", 7), ("t2", "a", 7), ("t3", "a", 8), ("n1", None, 2))
+    assert alerts() == []
+    arrive(("t1", "a", 1), ("t4", "a", 3), ("n2", None, 2), ("n3", None, 2))
+    assert alerts() == [("", 1, 3), ("a", 1, 3)]
+    first = streams.raised_alerts(spark, state).collect()
+    arrive(("t5", "a", 2), ("n1", None, 3))
+    arrive(("t5", "a", 2), ("n4", "c", 3))
+    assert streams.compact_escalations(spark, state) and not streams.compact_escalations(spark, state)
+    assert alerts() == [("", 1, 3), ("a", 1, 4)] and raised() == 2
+    arrive(("t6", "a", 2), ("t7", "a", 9), ("t8", "a", 10))
+    assert alerts() == [("", 1, 3), ("a", 1, 5), ("a", 8, 3)]
+    assert set(first) < set(streams.raised_alerts(spark, state).collect()) and raised() == 3
+
+
+def test_compaction_changes_no_result_and_survives_interruption(spark, scratch_dir, monkeypatch):
+    # Three made-up batches of numbers; the newest may still be in writing, so it stays apart.
+    read = lambda: sorted(r.n for r in store.read().collect())
+    store = BatchStore(spark, scratch_dir)
+    assert store.read() is None and not store.compact()
+    monkeypatch.setattr("churnlens.streaming.store.BUNDLE", 2)
+    for batch in range(3):
+        store.write(spark.createDataFrame([(batch,), (10 + batch,)], "n int"), batch)
+    with pytest.raises(Exception, match="made up to fail"):
+        store.compact(lambda rows: rows.selectExpr("n + raise_error('made up to fail') AS n"))
+    assert read() == [0, 1, 2, 10, 11, 12]
+    assert store.compact() and not store.compact()
+    assert read() == [0, 1, 2, 10, 11, 12]
+    # A replay of the newest batch takes the place of its first try; finished batches are not opened again.
+    store.write(spark.createDataFrame([(7,)], "n int"), 2)
+    shutil.rmtree(os.path.join(scratch_dir, "batches", "0", "batch=0"))
+    store.write(spark.createDataFrame([(8,)], "n int"), 3)
+    store.write(spark.createDataFrame([(9,)], "n int"), 4)
+    assert read() == [0, 1, 7, 8, 9, 10, 11]
+    assert store.compact() and read() == [0, 1, 7, 8, 9, 10, 11]
