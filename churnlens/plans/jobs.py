@@ -15,7 +15,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import analyses, backtest, customer360, dimensions, facts, plan_history, quality, support, usage
+from churnlens.operators import (
+    analyses,
+    backtest,
+    customer360,
+    dimensions,
+    facts,
+    plan_history,
+    quality,
+    reconciliation,
+    support,
+    ticket_texts,
+    usage,
+)
 from churnlens.operators.clean import CLEANERS
 from churnlens.operators.load import LOADERS
 from churnlens.plans import report, warehouse
@@ -640,3 +652,19 @@ def risk_flag_screening_job(spark, data_dir, as_of=DEFAULT_AS_OF, calendar=DEFAU
     c = clean_layer(spark, data_dir)
     return backtest.risk_flag_screening(c.accounts, c.subscriptions, c.churn_events, c.feature_usage, c.support_tickets,
                                         _plan_history(spark, data_dir, c), as_of, calendar, horizon)
+
+
+# ---------------------------------------------------------------------------
+# Where rows are lost, and what customers write
+# ---------------------------------------------------------------------------
+
+def feed_reconciliation_job(spark, data_dir, loaded_at=DEFAULT_LOADED_AT, calendar=DEFAULT_CALENDAR):
+    """What becomes of every staged row and its money or usage; fails if the outcomes don't add up."""
+    return reconciliation.feed_reconciliation(staged(spark, data_dir), calendar, loaded_at)
+
+
+def ticket_pain_points_job(spark, data_dir):
+    """Phrases of high-priority tickets that are typical of accounts at each churn stage."""
+    layer = clean_layer(spark, data_dir)
+    texts = ticket_texts.clean_ticket_texts(read_staged(spark, data_dir, "stg_ticket_texts"))
+    return ticket_texts.ticket_pain_points(customer360.churn_stage(layer.accounts, layer.churn_events), layer.support_tickets, texts)
