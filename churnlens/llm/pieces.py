@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from churnlens.llm.hashing import mix
 
 SPACE = "▁"
-#: Words remembered by each Python worker.
-_REMEMBERED = 400_000
+#: Characters of the words that each Python worker remembers.
+_REMEMBERED = 1_500_000
 #: Texts encoded at once, so that few token lists are held as Python numbers.
 _TOGETHER = 500
 #: Words longer than this are cut one by one, in time nearly proportional to their length.
@@ -49,6 +49,7 @@ class Pieces:
     bytes_at: int | None = None
     merges: bool = True
     known: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
+    remembered: int = 0
 
     def __post_init__(self):
         ids = np.flatnonzero(self.usable)
@@ -76,8 +77,9 @@ class Pieces:
     def encode_all(self, texts: Sequence[str]) -> list[list[int]]:
         """Token ids of each text, as the model's own library gives them for an identity normaliser."""
         units = [_UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > _REMEMBERED:
+        if self.remembered > _REMEMBERED:
             self.known.clear()
+            self.remembered = 0
         new: dict[int, list[str]] = {}
         for word in {w for own in units for w in own if w not in self.known}:
             new.setdefault(len(word), []).append(word)
@@ -91,6 +93,7 @@ class Pieces:
                 else:
                     cut = self._viterbi(part, size)
                 self.known.update(zip(part, cut, strict=True))
+                self.remembered += size * len(part)
         return [self._joined(list(chain.from_iterable(map(self.known.__getitem__, own)))) for own in units]
 
     def decode(self, ids: Sequence[int]) -> str:
@@ -286,6 +289,26 @@ def encode(docs: DataFrame, model: Pieces) -> DataFrame:
     return docs.withColumn("token_ids", F.pandas_udf(tokens, "array<int>")(F.col("text").cast("string")))
 
 
+def encode_checked(docs: DataFrame, model: Pieces) -> DataFrame:
+    """``docs`` with ``token_ids`` as from :func:`encode`, and ``restored``: whether decoding them gives the text back.
+
+    Both are done in one step over the same batch, so texts are sent to Python once and never back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            for start in range(0, len(batch), _TOGETHER):
+                part = batch.iloc[start : start + _TOGETHER].fillna("").tolist()
+                tokens = shared.value.encode_all(part)
+                restored = [shared.value.decode(ids) == text for ids, text in zip(tokens, part, strict=True)]
+                yield pd.DataFrame({"token_ids": [np.array(ids, np.int32) for ids in tokens], "restored": restored})
+
+    code = F.pandas_udf(coded, "token_ids array<int>, restored boolean")
+    return docs.drop("token_ids", "restored").withColumn("coded", code(F.col("text").cast("string"))).select(
+        *[c for c in docs.columns if c not in ("token_ids", "restored", "coded")], "coded.token_ids", "coded.restored")
+
+
 def decode(encoded: DataFrame, model: Pieces) -> DataFrame:
     """``encoded`` with ``text`` made from ``token_ids``; an empty text for none or null."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)

@@ -11,7 +11,7 @@ from churnlens.llm.contamination import contamination
 from churnlens.llm.licenses import license_notices
 from churnlens.llm.mixture import mix
 from churnlens.llm.near_duplicates import near_duplicates
-from churnlens.llm.pieces import decode, encode, load_pieces
+from churnlens.llm.pieces import encode_checked, load_pieces
 from churnlens.llm.quality_classifier import fit_quality, quality
 from churnlens.llm.quality_rules import ledger, passes
 from churnlens.llm.repeated_passages import cut_repeats
@@ -69,13 +69,8 @@ def token_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
     The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     model = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model).withColumnRenamed("text", "original")
-    return decode(coded, model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("text") == F.coalesce("original", F.lit(""))).alias("restored"),
-    )
+    coded = encode_checked(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "restored")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

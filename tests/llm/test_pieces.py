@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from churnlens.llm.pieces import SPACE, Pieces, decode, encode, load_pieces
+from churnlens.llm.pieces import SPACE, Pieces, decode, encode, encode_checked, load_pieces
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -28,6 +28,9 @@ def test_ids_and_round_trip(spark):
     back = {r.doc_id: r.text for r in decode(coded.drop("text"), model).collect()}
     assert back == {i: t or "" for i, t in enumerate(texts)}
     assert encode(docs.limit(0), model).count() == 0
+    checked = encode_checked(docs, model)
+    assert checked.columns == ["doc_id", "text", "token_ids", "restored"]
+    assert {r.doc_id: (r.token_ids, r.restored) for r in checked.collect()} == {i: (own, True) for i, own in ids.items()}
 
 
 def best_cut(word, scores, worst):
