@@ -25,7 +25,7 @@ from churnlens.llm.hashing import mix
 
 SPACE = "▁"
 #: Characters of the words that each Python worker remembers.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 4_000_000
 #: Texts encoded at once, so that few token lists are held as Python numbers.
 _TOGETHER = 500
 #: Words longer than this are cut one by one, in time nearly proportional to their length.
