@@ -23,8 +23,8 @@ from churnlens.llm.hashing import span_hashes
 from churnlens.llm.scratch import Scratch, small_side
 
 GRAM = 32
-#: Most bytes whose suffixes are sorted together; ranks and positions then fit one 64-bit number.
-SHARD = 2**21 - 1
+#: Most bytes whose suffixes are sorted together: two ranks and a position of 21 bits each then fit one signed 64-bit number.
+SHARD = 2**21 - 2
 #: Anchors with more different stretches than this are resolved by grouping the strings themselves.
 MOST_STRETCHES = 2000
 

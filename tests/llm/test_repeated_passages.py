@@ -70,3 +70,15 @@ def test_common_prefixes_of_neighbouring_suffixes(seed):
         gaps = parted(codes, order, length)[1:-1]
         both = whole[1:] & whole[:-1]
         assert (gaps[both] == np.array([a != b for a, b in zip(text, text[1:], strict=False)])[both]).all()
+
+
+def test_finds_repeats_in_a_shard_of_the_largest_size():
+    rng = np.random.default_rng(4)
+    data = rng.integers(0, 256, repeated_passages.SHARD - 1, np.uint8)
+    places = np.arange(50) * 20_000 + 10
+    for place in places:
+        data[place + 1_000_000 : place + 1_000_300] = data[place : place + 300]
+        # What stands beside the two copies differs.
+        data[[place - 1, place + 300]], data[[place + 999_999, place + 1_000_300]] = 1, 2
+    found = repeated_passages._repeats(np.array([0]), [data.tobytes()], 200)
+    assert sorted(zip(found["first"], found["last"])) == sorted((p, p + 100) for p in [*places, *(places + 1_000_000)])
