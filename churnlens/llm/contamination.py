@@ -32,14 +32,14 @@ def contamination(
     ``contaminated``, true if any word is hit.
 
     A null or empty text has no words.  Rows that repeat a ``doc_id`` count as one
-    document, documents without an id are left out, items without an id or words
-    match nothing, and equal items all count.  Further columns are ignored.
+    document, documents without an id are left out, items without words match
+    nothing, and equal items all count.  Items without an id count in ``n_hit`` and
+    ``contaminated``, but not among the items.  Further columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "contamination")
     items = scratch.store(
         "items",
-        benchmark.where("item_id is not null")
-        .select(
+        benchmark.select(
             F.monotonically_increasing_id().alias("item"),
             F.col("item_id").cast("string").alias("item_id"),
             letter_words(F.col("text")).alias("words"),

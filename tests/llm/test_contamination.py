@@ -20,13 +20,13 @@ def expected(docs, items, window=10):
         for item_id, passage in items:
             item = words_of(passage)
             size = min(window, len(item))
-            if not size or item_id is None:
+            if not size:
                 continue
             wanted = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)}
             for i in range(len(words) - size + 1):
                 if tuple(words[i : i + size]) in wanted:
                     hit.update(range(i, i + size))
-                    found.add(str(item_id))
+                    found |= {str(item_id)} - {"None"}
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
         out[doc_id] = (len(words), len(hit), len(found), digest, bool(hit))
     return out
