@@ -5,7 +5,10 @@ tokens.  In each of several independent trees documents descend from the root:
 a node chooses one or, at random, two token positions, and documents with equal
 tokens there go on to the same child.  Documents as similar as asked for meet in
 a leaf of some tree with the recall asked for; nodes that stay large and mixed
-branch further, several times over, so that the recall holds there too.  Within a leaf all documents are compared on their full shingle sets.
+branch further, several times over, so that the recall holds there too.  Within a
+leaf all documents are compared, first on their minwise tokens and, if these make
+a link likely, on their full shingle sets.  A few trees go first: leaves of the
+others are left out if all their documents are connected by then.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +33,8 @@ SIGNATURE = 96
 LEVELS = 4
 #: Trees that grow from each node that branches further.
 REGROWN = 4
+#: Trees that go first, to connect large groups of near copies.
+EARLY = 3
 #: Documents of a large node that are compared with all others in it before pairs of blocks are.
 GUIDES = 16
 
@@ -59,7 +64,7 @@ def minwise(values: np.ndarray) -> np.ndarray:
     low = np.full(SIGNATURE, 2**64 - 1, np.uint64)
     for i in range(0, len(values), 2048):
         low = np.minimum(low, (values[i : i + 2048, None] * _FACTORS[0] + _FACTORS[1]).min(axis=0))
-    return (low >> np.uint64(32)).astype(np.uint32)
+    return (low >> np.uint64(48)).astype(np.uint16)
 
 
 def descend(nodes: np.ndarray, tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -80,14 +85,23 @@ def regrown(nodes: np.ndarray) -> list[np.ndarray]:
     return [mix(nodes ^ own) for own in mix(np.arange(1, REGROWN + 1, dtype=np.uint64))]
 
 
+def agreement(similarity: float) -> np.ndarray:
+    """The chance that two documents of that similarity agree in 0, 1, ... ``SIGNATURE`` minwise tokens."""
+    return np.array([math.comb(SIGNATURE, n) * similarity**n * (1 - similarity) ** (SIGNATURE - n) for n in range(SIGNATURE + 1)])
+
+
+def fewest_agreeing(similarity: float, recall: float) -> int:
+    """Tokens that two documents of that similarity agree in, but for half of the links that ``recall`` lets go."""
+    return int(np.searchsorted(np.cumsum(agreement(similarity)), (1 - recall) / 2))
+
+
 def trees_for(similarity: float, recall: float, rounds: int) -> int:
-    """Trees needed for two documents of that similarity to share a leaf with probability ``recall``.
+    """Trees needed for two documents of that similarity to be found in a leaf with probability ``recall``.
 
     It holds even if all their nodes branch on for ``rounds`` rounds, and counts that
     by chance the two agree in more or fewer of their tokens than they are similar.
     """
-    agreeing = np.arange(SIGNATURE + 1)
-    chance = np.array([math.comb(SIGNATURE, int(n)) * similarity**n * (1 - similarity) ** (SIGNATURE - n) for n in agreeing])
+    agreeing, chance = np.arange(SIGNATURE + 1), agreement(similarity)
     meet, again = np.ones(SIGNATURE + 1), 1 / similarity - 1
     for turn in range(rounds):
         if turn:
@@ -95,6 +109,7 @@ def trees_for(similarity: float, recall: float, rounds: int) -> int:
         for _ in range(LEVELS):
             part = 1 - agreeing / SIGNATURE * meet
             meet = 1 - (1 - again) * part - again * part**2
+    meet[: fewest_agreeing(similarity, recall)] = 0
     trees = 1
     while chance @ (1 - meet) ** trees > 1 - recall:
         trees += 1
@@ -112,9 +127,9 @@ def near_duplicates(
     with A to Z lower-cased and blanks ignored.  Documents without words are linked
     with nothing and kept, as are rows without an id; rows that share an id are one
     document.  Nodes of over ``largest`` documents are compared in blocks of that
-    size.  Where more than a block of documents then stays outside the node's largest
-    group, the node branches on, for up to ``rounds`` rounds of ``LEVELS`` levels;
-    else, and at last, blocks meet in pairs, but for documents that are connected.
+    size, which meet in pairs, but for documents that are connected already.  Where
+    more than a block of documents stands outside the node's largest group, the node
+    branches on instead, for up to ``rounds`` rounds of ``LEVELS`` levels.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     sets = scratch.store("sets", docs.select("doc_id", "text").mapInPandas(
@@ -157,52 +172,71 @@ def _signatures(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.Data
 def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> DataFrame:
     """Edges (a, b) that connect the documents of ``classes`` as the links between them do."""
     roots = mix(np.arange(1, 1 + trees_for(percent / 100, recall, rounds), dtype=np.uint64))
+    fewest = fewest_agreeing(percent / 100, recall)
 
-    def branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def branch(batches: Iterator[pd.DataFrame], roots: np.ndarray) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint32).reshape(-1, SIGNATURE)
-            ids = batch["id"].to_numpy()
-            starts = regrown(batch["node"].to_numpy().astype(np.uint64)) if "node" in batch else (np.full(len(ids), r) for r in roots)
-            for nodes in starts:
-                leaves, rows = descend(nodes, tokens, percent / 100)
-                yield pd.DataFrame({"node": leaves.astype(np.int64), "id": ids[rows]}).drop_duplicates()
+            tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint16).reshape(-1, SIGNATURE)
+            for rows, starts in _starts(batch, roots):
+                leaves, reached = descend(starts, tokens[rows], percent / 100)
+                own = batch[["id", "component"]].iloc[rows[reached]]
+                yield own.assign(node=leaves.astype(np.int64)).drop_duplicates(["node", "id"])[["node", "id", "component"]]
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "values": [shingles(t, width).tobytes() for t in batch["text"]]})
+            yield batch[["doc_id", "place"]].assign(values=[shingles(t, width).tobytes() for t in batch["text"]])
+
+    def grow(name: str, frontier: DataFrame, roots: np.ndarray) -> DataFrame:
+        """Documents in the leaves of the trees that grow from ``roots`` or from the nodes in ``frontier``."""
+        leaves = scratch.store(f"{name}-leaves", frontier.mapInPandas(lambda b: branch(b, roots), "node long, id long, component long"))
+        nodes = scratch.store(f"{name}-nodes", _open_nodes(leaves))
+        members = scratch.store(f"{name}-members", leaves.join(small_side(nodes), "node"))
+        scratch.drop(f"{name}-leaves")
+        return members
 
     def compare(name: str, places: DataFrame) -> DataFrame:
+        """Edges between documents that share a place."""
+        likely = scratch.store(f"{name}-likely", (
+            places.join(classes.select("id", "tokens"), "id").repartition("place").sortWithinPartitions("place")
+            .mapInPandas(lambda b: _by_place(b, lambda rows: _likely(rows, fewest)), "doc_id long, place long").distinct()
+        ))
         return scratch.store(name, (
-            places.join(full, "id").repartition("place").sortWithinPartitions("place")
-            .mapInPandas(lambda batches: _compare(batches, percent), "a long, b long").distinct()
+            docs.select("doc_id", "text").join(small_side(likely), "doc_id")
+            .mapInPandas(full_sets, "doc_id long, place long, values binary").repartition("place").sortWithinPartitions("place")
+            .mapInPandas(lambda b: _by_place(b, lambda rows: _edges(rows, percent)), "a long, b long").distinct()
         ))
 
-    frontier, links, full = classes.select("id", "tokens"), None, None
+    alone = classes.withColumn("component", F.col("id"))
+    links = compare("early", _own_blocks(grow("early", alone, roots[:EARLY]), largest))
+    onward = None
     for turn in range(rounds):
-        leaves = scratch.store(f"leaves{turn}", frontier.mapInPandas(branch, "node long, id long"))
-        nodes = scratch.store(f"nodes{turn}", _distinct_nodes(leaves))
-        members = scratch.store(f"members{turn}", leaves.join(small_side(nodes), "node").select("id", "node", "size"))
-        if full is None:
-            wanted = scratch.store("wanted", members.select(F.col("id").alias("doc_id")).distinct())
-            texts = docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi")
-            full = scratch.store("full", texts.mapInPandas(full_sets, "id long, values binary"))
-        found = compare(f"links{turn}", _own_blocks(members, largest))
-        links = found if links is None else links.union(found)
+        groups = scratch.store(f"groups{turn}", components(links, Scratch(docs.sparkSession, "near-duplicate-trees")))
+        frontier = classes.join(small_side(groups), "id", "left").select("id", "tokens", F.coalesce("component", "id").alias("component"))
+        members = grow(f"trees{turn}", frontier if onward is None else frontier.join(onward, "id"), roots)
         large = members.where(F.col("size") > largest)
-        if not large.take(1):
-            break
-        groups = components(links, Scratch(docs.sparkSession, "near-duplicate-blocks"))
-        grouped = scratch.store(f"grouped{turn}", large.join(small_side(groups), "id", "left").select(
-            "id", "node", "size", F.coalesce("component", "id").alias("component")
-        ))
-        apart = scratch.store(f"apart{turn}", _apart(grouped, largest))
+        apart = scratch.store(f"apart{turn}", _apart(large, largest))
         last = turn == rounds - 1
-        links = links.union(compare(f"more-links{turn}", _open_blocks(grouped, apart if last else apart.where("others = 1"))))
-        if last:
-            break
-        frontier = grouped.join(small_side(apart.where("others > 1")), "node").select("node", "id").join(classes.select("id", "tokens"), "id")
-    scratch.drop(*(f"{name}{i}" for name in ("leaves", "members", "grouped") for i in range(rounds)), "full")
-    return links
+        whole = members.where(F.col("size") <= largest).select("id", "component", F.col("node").alias("place"))
+        links = links.union(compare(f"links{turn}", whole.union(_open_blocks(large, apart if last else apart.where("others = 1")))))
+        mixed = apart.where("others > 1").select("node")
+        if last or not mixed.take(1):
+            return links
+        onward = large.join(small_side(mixed), "node").select("id", "node", "alike")
+
+
+def _starts(batch: pd.DataFrame, roots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``batch`` and the nodes from which they descend, one tree after the other.
+
+    A node that stands for several alike branches on as often as they would.
+    """
+    rows = np.arange(len(batch))
+    if "node" not in batch:
+        yield from ((rows, np.full(len(rows), root)) for root in roots)
+        return
+    nodes, alike = batch["node"].to_numpy().astype(np.uint64), batch["alike"].to_numpy()
+    for turn in range(alike.max(initial=0)):
+        own = rows[alike > turn]
+        yield from ((own, starts) for starts in regrown(nodes[own] + np.uint64(turn)))
 
 
 def _own_blocks(members: DataFrame, block: int) -> DataFrame:
@@ -214,19 +248,21 @@ def _own_blocks(members: DataFrame, block: int) -> DataFrame:
     guide = F.pmod(F.xxhash64("id", "node"), "size") < GUIDES
     own = F.pmod(F.xxhash64("id"), blocks)
     places = F.when(guide, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own))
-    return members.select("id", "node", F.explode(places).alias("own")).select("id", F.xxhash64("node", "own").alias("place"))
+    return members.select("id", "component", "node", F.explode(places).alias("own")).select(
+        "id", "component", F.xxhash64("node", "own").alias("place")
+    )
 
 
-def _apart(grouped: DataFrame, block: int) -> DataFrame:
-    """Nodes that hold several groups: the largest group, ``top``, and the blocks that it and the other documents fill."""
-    counts = grouped.groupBy("node", "size", "component").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("node", "size").agg(F.max(F.struct("n", "component")).alias("top")).where("top.n < size").select(
+def _apart(members: DataFrame, block: int) -> DataFrame:
+    """For each node the largest group, ``top``, and the blocks that it and the other documents fill."""
+    counts = members.groupBy("node", "size", "component").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("node", "size").agg(F.max(F.struct("n", "component")).alias("top")).select(
         "node", F.col("top.component").alias("top"),
         F.ceil((F.col("size") - F.col("top.n")) / block).alias("others"), F.ceil(F.col("top.n") / block).alias("connected"),
     )
 
 
-def _open_blocks(grouped: DataFrame, apart: DataFrame) -> DataFrame:
+def _open_blocks(members: DataFrame, apart: DataFrame) -> DataFrame:
     """``(id, place)``: pairs of blocks that bring together what is not connected yet.
 
     Documents of a node's largest group are connected already, so they only meet
@@ -237,41 +273,77 @@ def _open_blocks(grouped: DataFrame, apart: DataFrame) -> DataFrame:
     own = F.when(inside, F.col("others") + F.pmod(number, "connected")).otherwise(F.pmod(number, "others"))
     last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("connected")) - 1
     return (
-        grouped.join(small_side(apart), "node")
-        .select("id", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
-        .select("id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("place"))
+        members.join(small_side(apart), "node")
+        .select("id", "component", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+        .select("id", "component", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("place"))
     )
 
 
-def _distinct_nodes(members: DataFrame) -> DataFrame:
-    """Nodes of two documents or more; of several with the same documents only one."""
-    sizes = members.groupBy("node").agg(
-        F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("mark")
+def _open_nodes(leaves: DataFrame) -> DataFrame:
+    """Nodes with documents that are not all connected; one stands for all that are ``alike`` in their documents."""
+    sizes = leaves.groupBy("node").agg(
+        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("id")).alias("mark"),
     )
-    return sizes.where("size > 1").groupBy("size", "low", "high", "mark").agg(F.min("node").alias("node")).select("node", "size")
+    return sizes.where("low < high").groupBy("size", "low", "high", "mark").agg(
+        F.min("node").alias("node"), F.count(F.lit(1)).alias("alike")
+    ).select("node", "size", "alike")
 
 
-def _compare(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Edges that connect what is linked within each place; rows come sorted by place."""
+def _by_place(batches: Iterator[pd.DataFrame], work: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What ``work`` makes of the rows of each place; rows come sorted by place."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         places = batch["place"].to_numpy()
-        cuts = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1]) if len(places) else np.zeros(1, int)
-        rest = batch.iloc[cuts[-1] :]
-        yield _edges(batch, cuts, percent)
-    if rest is not None and len(rest):
-        yield _edges(rest, np.array([0, len(rest)]), percent)
+        last = int(np.searchsorted(places, places[-1])) if len(places) else 0
+        rest = batch.iloc[last:]
+        yield work(batch.iloc[:last])
+    if rest is not None:
+        yield work(rest)
+
+
+def _cuts(places: np.ndarray) -> Iterator[slice]:
+    """The rows of each place."""
+    bounds = np.flatnonzero(np.diff(places)) + 1
+    return map(slice, [0, *bounds], [*bounds, len(places)]) if len(places) else iter(())
 
 
-def _edges(batch: pd.DataFrame, cuts: np.ndarray, percent: int) -> pd.DataFrame:
-    ids, values = batch["id"].to_numpy(), batch["values"].to_numpy()
+def _likely(batch: pd.DataFrame, fewest: int) -> pd.DataFrame:
+    """Documents with a likely link to one that they are not connected with, in places named by who meets there.
+
+    So documents that meet in several trees are compared in full only once.
+    """
+    ids, components = batch["id"].to_numpy(), batch["component"].to_numpy()
+    tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint16).reshape(-1, SIGNATURE)
+    found, names = [], []
+    for rows in _cuts(batch["place"].to_numpy()):
+        own = tokens[rows]
+        linked = components[rows, None] != components[None, rows]
+        agreeing = np.zeros(linked.shape, np.int16)
+        step = max(1, 2**20 // len(own) ** 2)
+        for i in range(0, SIGNATURE, step):
+            agreeing += (own[:, None, i : i + step] == own[None, :, i : i + step]).sum(axis=2, dtype=np.int16)
+        linked &= agreeing >= fewest
+        partnered = linked.any(axis=1)
+        if partnered.any():
+            labels = _labels(linked)
+            for label in np.unique(labels[partnered]):
+                group = ids[rows][labels == label]
+                found.append(group)
+                names.append(np.full(len(group), mix(group.astype(np.uint64)).sum(dtype=np.uint64)).astype(np.int64))
+    none = np.zeros(0, np.int64)
+    return pd.DataFrame({"doc_id": np.concatenate([none, *found]), "place": np.concatenate([none, *names])})
+
+
+def _edges(batch: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Edges that connect what is linked within each place."""
+    ids, values = batch["doc_id"].to_numpy(), batch["values"].to_numpy()
     a, b = [], []
-    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        labels = _connected([np.frombuffer(v, np.uint64) for v in values[start:end]], percent)
-        own = ids[start:end]
+    for rows in _cuts(batch["place"].to_numpy()):
+        labels = _connected([np.frombuffer(v, np.uint64) for v in values[rows]], percent)
         for label in np.unique(labels[labels != np.arange(len(labels))]):
-            group = own[labels == label]
+            group = ids[rows][labels == label]
             a.extend(group)
             b.extend([group.min()] * len(group))
     edges = pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
@@ -291,11 +363,15 @@ def _connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
         present = np.zeros((len(sets), 4096), np.float32)
         present[owner[part], column[part] - start] = 1
         common += present @ present.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    return _labels(100 * common >= percent * (sizes[:, None] + sizes - common))
+
+
+def _labels(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row that it is connected with."""
     np.fill_diagonal(linked, True)
-    labels = np.arange(len(sets))
+    labels = np.arange(len(linked))
     while True:
-        lower = np.where(linked, labels, len(sets)).min(axis=1)
+        lower = np.where(linked, labels, len(linked)).min(axis=1)
         lower = lower[lower]
         if (lower == labels).all():
             return labels
