@@ -34,7 +34,7 @@ LEVELS = 4
 #: Trees that grow from each node that branches further.
 REGROWN = 4
 #: Trees that go first, to connect large groups of near copies.
-EARLY = 3
+EARLY = 6
 #: Documents of a large node that are compared with all others in it before pairs of blocks are.
 GUIDES = 16
 

@@ -96,5 +96,18 @@ def test_odd_rows(spark):
 
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
-    found = dict(tuple(r) for r in components(edges, Scratch(spark, "chain")).collect())
-    assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+    for at_once in (0, 100):  # by joins, and by one task
+        found = dict(tuple(r) for r in components(edges, Scratch(spark, "chain"), at_once).collect())
+        assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_components_of_random_graphs_in_one_task(spark):
+    rng = random.Random(2)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
+    label = {i: i for pair in pairs if pair[0] != pair[1] for i in pair}
+    for _ in label:
+        for a, b in pairs:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+    found = components(spark.createDataFrame(pairs, "a long, b long"), Scratch(spark, "random")).collect()
+    assert sorted(map(tuple, found)) == sorted(label.items())
