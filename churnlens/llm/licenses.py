@@ -33,7 +33,7 @@ MORE_PHRASES = {
 #: How freely a text under each licence can be used, from 0 (not at all) to 1; unknown ones count as 0.
 FREEDOM = {
     "mit": 1.0, "bsd": 1.0, "apache": 0.9, "cc-by": 0.9, "cc": 0.5, "mpl": 0.7, "lgpl": 0.6, "gpl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2,
-    "proprietary": 0.0,
+    "cc0": 1.0, "isc": 1.0, "0bsd": 1.0, "unlicense": 1.0, "proprietary": 0.0,
 }
 #: An exception frees a copyleft licence by this much.
 EXCEPTION = 0.2
@@ -142,10 +142,16 @@ class LicenseScanner:
         places = [int(np.searchsorted(blanks, at)) for at, phrase in found if phrase in self.base]
         base = {self.base[phrase] for _, phrase in found if phrase in self.base}
         labels, freedom = set(base), []
-        for _, phrase in found:
+        # "general public license" says nothing of its own where "lesser" stands before it.
+        longest: dict[tuple[str, int], int] = {}
+        for at, phrase in found:
+            for edge in (("start", at), ("end", at + len(phrase))):
+                longest[edge] = max(longest.get(edge, 0), len(phrase))
+        for at, phrase in found:
             if phrase != _TAG:
                 labels.add(self.labels[phrase])
-                freedom.append(FREEDOM.get(self.labels[phrase], 0.0))
+                if longest["start", at] == longest["end", at + len(phrase)] == len(phrase):
+                    freedom.append(FREEDOM.get(self.labels[phrase], 0.0))
         if any(phrase == _TAG for _, phrase in found):
             for match in _EXPRESSION.finditer(data):
                 try:

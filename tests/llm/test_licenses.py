@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from churnlens.llm.licenses import PHRASES, evaluate, license_notices
+from churnlens.llm.licenses import PHRASES, LicenseScanner, evaluate, license_notices
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -55,3 +55,11 @@ def test_expressions():
     for wrong in ("", "(", "MIT)", "MIT GPL", "and MIT", "MIT or", "(MIT", "()"):
         with pytest.raises(ValueError):
             evaluate(wrong)
+
+
+def test_longer_notices_count_instead_of_those_inside_them():
+    scan = LicenseScanner().scan
+    assert scan("GNU Lesser General Public License")[5:] == ("gpl,lgpl", 0.6)
+    assert scan("Lesser General Public License or General Public License")[5:] == ("gpl,lgpl", 0.4)
+    assert scan("SPDX-License-Identifier: CC0-1.0")[5:] == ("cc0", 1.0)
+    assert scan("SPDX-License-Identifier: ISC OR 0BSD")[5:] == ("0bsd,isc", 1.0)
