@@ -15,6 +15,9 @@ Plan choices that keep these facts cheap at scale:
 * Usage is aggregated to (subscription, feature, day) or (subscription, month)
   before any join, so a subscription owning a large share of usage is combined
   map-side.
+* Sides with a row per account and month are merged with the grid, never
+  broadcast: Spark estimates them by the files they come from and does not
+  count the months that they are expanded to.
 """
 
 from __future__ import annotations
@@ -42,6 +45,13 @@ def _in_calendar(c: Column, calendar) -> Column:
     return c.between(F.lit(start), F.lit(end))
 
 
+def _join_grid(grid: DataFrame, *sides: DataFrame) -> DataFrame:
+    """``grid`` with the columns of ``sides``, each of which has at most a row per account and month."""
+    for side in sides:
+        grid = grid.join(side.hint("merge"), ["account_id", "period"], "left")
+    return grid
+
+
 def _year_month(df: DataFrame, month_col: str) -> DataFrame:
     return df.withColumn("year", F.year(month_col)).withColumn("month", F.month(month_col))
 
@@ -302,7 +312,7 @@ def fact_account_monthly(
         .distinct()
         .withColumn("_churned", F.lit(1))
     )
-    out = grid.join(covering, ["account_id", "period"], "left").join(churn_months, ["account_id", "period"], "left")
+    out = _join_grid(grid, covering, churn_months)
     day = F.col("period")
     if grain == "day":
         out = _expand_days(out, F.least(F.lit(as_date(as_of)), F.lit(as_date(calendar[1]))))
@@ -445,7 +455,7 @@ def fact_customer_health(
             F.count_distinct("feature_name").alias("unique_features_used"),
         )
     )
-    out = grid.join(ticket_side, ["account_id", "period"], "left").join(usage_side, ["account_id", "period"], "left")
+    out = _join_grid(grid, ticket_side, usage_side)
     tickets_n = F.coalesce(F.col("support_ticket_count"), F.lit(0).cast("bigint"))
     sat = _int_mean(F.col("_sat"), tickets_n)
     day = F.col("period")

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from churnlens.operators import facts
 from churnlens.plans import jobs, warehouse
+from churnlens.plans.layers import clean_layer
 from tests.compare import normalise_rows
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -111,3 +113,14 @@ def test_runner_lists_every_job():
     names = job_names()
     assert "risk_vs_churn" in names and "warehouse_refresh" in names and len(names) >= 87
     assert not any(n.startswith("_") for n in names)
+
+
+@pytest.mark.parametrize("name", ["fact_account_monthly", "fact_customer_health"])
+def test_sides_with_a_row_per_account_and_month_are_not_broadcast(spark, name):
+    layer = clean_layer(spark, _data())
+    sides = {
+        "fact_account_monthly": (layer.accounts, layer.subscriptions, layer.churn_events),
+        "fact_customer_health": (layer.accounts, layer.subscriptions, layer.support_tickets, layer.feature_usage),
+    }
+    joins = [line for line in _plan(getattr(facts, name)(*sides[name])).split("\n") if "Join" in line and "period" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in join for join in joins)
