@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from churnlens.operators import facts
+from churnlens.operators import dimensions, facts
 from churnlens.plans import jobs, warehouse
 from churnlens.plans.layers import clean_layer
 from tests.compare import normalise_rows
@@ -124,3 +124,18 @@ def test_sides_with_a_row_per_account_and_month_are_not_broadcast(spark, name):
     }
     joins = [line for line in _plan(getattr(facts, name)(*sides[name])).split("\n") if "Join" in line and "period" in line]
     assert len(joins) == 2 and all("SortMergeJoin" in join for join in joins)
+
+
+def _broadcast_keys(df):
+    return {line.split("[", 1)[1].split("#")[0] for line in _plan(df).split("\n") if "BroadcastHashJoin [" in line}
+
+
+def test_no_fact_builds_a_side_per_account_or_subscription_in_the_driver(spark):
+    layer = clean_layer(spark, _data())
+    reasons = dimensions.dim_reason(layer.churn_events)
+    for df in (
+        facts.fact_churn_events(layer.churn_events, layer.accounts, layer.subscriptions, reasons),
+        facts.fact_feature_adoption(layer.feature_usage, layer.subscriptions, layer.accounts),
+        facts.fact_customer_health(layer.accounts, layer.subscriptions, layer.support_tickets, layer.feature_usage),
+    ):
+        assert not _broadcast_keys(df) & {"subscription_id", "churn_event_id"}
