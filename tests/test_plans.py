@@ -139,3 +139,8 @@ def test_no_fact_builds_a_side_per_account_or_subscription_in_the_driver(spark):
         facts.fact_customer_health(layer.accounts, layer.subscriptions, layer.support_tickets, layer.feature_usage),
     ):
         assert not _broadcast_keys(df) & {"subscription_id", "churn_event_id"}
+
+
+def test_customer_360_views_build_no_side_in_the_driver(spark):
+    for view in warehouse.customer_360_views(clean_layer(spark, _data())).values():
+        assert not _broadcast_keys(view)
