@@ -76,7 +76,7 @@ def churn_drivers_by_stage(accounts: DataFrame, churn: DataFrame) -> DataFrame:
     latest = churn.groupBy("account_id").agg(
         F.max(F.struct("churn_date", "churn_event_id", "reason_code")).alias("_l")
     )
-    staged = accounts.select("account_id", "signup_date").join(latest, "account_id").select(
+    staged = accounts.select("account_id", "signup_date").join(latest.hint("merge"), "account_id").select(
         churn_category(month_diff(F.col("signup_date"), F.col("_l.churn_date"))).alias("churn_category"),
         F.col("_l.reason_code").alias("reason_code"),
     )
@@ -105,7 +105,7 @@ def cohort_retention(accounts: DataFrame, churn: DataFrame, as_of=DEFAULT_AS_OF)
     members = (
         accounts.filter(F.col("signup_date").isNotNull())
         .select("account_id", month_start("signup_date").alias("cohort_month"))
-        .join(last_churn, "account_id", "left")
+        .join(last_churn.hint("merge"), "account_id", "left")
         .withColumn("churn_age", F.greatest(month_diff(F.col("cohort_month"), F.col("churn_date")), F.lit(0)))
     )
     sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))

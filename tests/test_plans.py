@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from churnlens.operators import dimensions, facts
+from churnlens.operators import analyses, dimensions, facts
 from churnlens.plans import jobs, warehouse
 from churnlens.plans.layers import clean_layer
 from tests.compare import normalise_rows
@@ -144,3 +144,9 @@ def test_no_fact_builds_a_side_per_account_or_subscription_in_the_driver(spark):
 def test_customer_360_views_build_no_side_in_the_driver(spark):
     for view in warehouse.customer_360_views(clean_layer(spark, _data())).values():
         assert not _broadcast_keys(view)
+
+
+def test_report_analyses_merge_accounts_with_their_churn(spark):
+    layer = clean_layer(spark, _data())
+    assert "account_id" not in _broadcast_keys(analyses.churn_drivers_by_stage(layer.accounts, layer.churn_events))
+    assert "account_id" not in _broadcast_keys(analyses.cohort_retention(layer.accounts, layer.churn_events))
