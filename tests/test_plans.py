@@ -150,3 +150,7 @@ def test_report_analyses_merge_accounts_with_their_churn(spark):
     layer = clean_layer(spark, _data())
     assert "account_id" not in _broadcast_keys(analyses.churn_drivers_by_stage(layer.accounts, layer.churn_events))
     assert "account_id" not in _broadcast_keys(analyses.cohort_retention(layer.accounts, layer.churn_events))
+
+
+def test_monthly_churn_rate_builds_no_account_months_in_the_driver(spark):
+    assert "account_id" not in _broadcast_keys(jobs.monthly_churn_rate_job(spark, _data()))
