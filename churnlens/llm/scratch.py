@@ -7,6 +7,9 @@ the stored files again instead of recomputing everything before them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,9 @@ from churnlens.sources.tables import checkpoint_root
 #: Rows up to which a side of a join is broadcast; larger sides are shuffled.
 BROADCAST_ROWS = 300_000
 
+#: The objects made since the innermost ``cleared`` began; None outside of all.
+_MADE: ContextVar[list[Scratch] | None] = ContextVar("made", default=None)
+
 
 class Scratch:
     """Writes tables under a folder of its own and removes only those."""
@@ -24,6 +30,8 @@ class Scratch:
         self.spark = spark
         self.folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
         self.made: set[str] = set()
+        if (since := _MADE.get()) is not None:
+            since.append(self)
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -31,6 +39,10 @@ class Scratch:
         self.made.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop_all(self) -> None:
+        """Remove all tables stored by this object."""
+        self.drop(*(path.removeprefix(f"{self.folder}/") for path in self.made))
+
     def drop(self, *names: str) -> None:
         """Remove tables stored by this object that no later step reads."""
         for path in (f"{self.folder}/{name}" for name in names):
@@ -40,6 +52,22 @@ class Scratch:
                 self.made.discard(path)
 
 
+@contextmanager
+def cleared() -> Iterator[None]:
+    """Removes at its end what was stored by ``Scratch`` objects that were made within it.
+
+    Store what is wanted of their tables before, by an object made outside.
+    """
+    since: list[Scratch] = []
+    outer = _MADE.set(since)
+    try:
+        yield
+    finally:
+        _MADE.reset(outer)
+        for scratch in since:
+            scratch.drop_all()
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``limit`` rows, else as it is.
 
