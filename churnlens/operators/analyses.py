@@ -684,7 +684,7 @@ def net_revenue_retention(revenue: DataFrame, months: int = 12) -> DataFrame:
         "account_id", F.add_months("period", months).alias("period"), F.col("mrr").alias("base_mrr")
     )
     periods = per_month.select("period").distinct()
-    joined = base.join(periods, "period").join(per_month, ["account_id", "period"], "left").withColumn(
+    joined = base.join(periods, "period").join(per_month.hint("merge"), ["account_id", "period"], "left").withColumn(
         "mrr", F.coalesce("mrr", _zero(20))
     )
     agg = joined.groupBy("period").agg(
