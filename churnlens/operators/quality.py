@@ -115,21 +115,17 @@ def constraint_violations(loaded: dict[str, DataFrame]) -> DataFrame:
 def orphan_report(loaded: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-empty parent id matches no parent row, per relation.
 
-    Children are first reduced to one row per parent id (with its row count),
-    so a parent id that owns a large share of child rows is combined map-side
-    before the anti join.
+    Children and parents are counted together by parent id, which combines
+    map-side.  An anti join would not: Spark moves it before the counting, and so
+    shuffles and sorts every child row.
     """
     parts = []
     for child, (col, parent) in PARENTS.items():
-        per_id = (
-            loaded[child]
-            .filter(F.col(col).isNotNull() & (F.col(col) != ""))
-            .groupBy(col)
-            .agg(F.count(F.lit(1)).alias("n"))
+        children = loaded[child].filter(F.col(col).isNotNull() & (F.col(col) != ""))
+        ids = children.select(F.col(col).alias("id"), F.lit(1).alias("n"), F.lit(0).alias("known")).union(
+            loaded[parent].select(F.col(PRIMARY_KEYS[parent]), F.lit(0), F.lit(1))
         )
-        parent_key = PRIMARY_KEYS[parent]
-        parent_ids = loaded[parent].select(F.col(parent_key).alias(col)).distinct()
-        orphans = per_id.join(parent_ids, col, "left_anti")
+        orphans = ids.groupBy("id").agg(F.sum("n").alias("n"), F.max("known").alias("known")).filter(F.col("known") == 0)
         parts.append(
             orphans.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),

@@ -154,3 +154,8 @@ def test_report_analyses_merge_accounts_with_their_churn(spark):
 
 def test_monthly_churn_rate_builds_no_account_months_in_the_driver(spark):
     assert "account_id" not in _broadcast_keys(jobs.monthly_churn_rate_job(spark, _data()))
+
+
+def test_orphan_report_counts_rows_by_parent_before_it_shuffles_them(spark):
+    # Spark would move an anti join before the counting, so there must be none.
+    assert "Join" not in _plan(jobs.orphan_report_job(spark, _data()))
