@@ -332,6 +332,9 @@ def account_behaviour_clusters(features: DataFrame, k: int = 6) -> DataFrame:
     Heavy-tailed counts are log-scaled before standardising so that a few
     very large accounts do not form clusters of their own.
     """
+    # One row per account: materialise it once, else each fit and the result read all usage again.
+    checkpoint_root(features.sparkSession)
+    features = features.select("account_id", *CLUSTER_FEATURES).checkpoint()
     logged = features.select(
         "account_id", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in CLUSTER_FEATURES]
     )
@@ -341,8 +344,7 @@ def account_behaviour_clusters(features: DataFrame, k: int = 6) -> DataFrame:
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=SEED, maxIter=50),
     ])
     clustered = pipeline.fit(logged).transform(logged).select("account_id", F.col("cluster").cast("int"))
-    profile = features.select("account_id", *CLUSTER_FEATURES)
-    return clustered.join(profile, "account_id")
+    return clustered.join(features, "account_id")
 
 
 # ---------------------------------------------------------------------------

@@ -80,6 +80,13 @@ def test_reason_classifier_held_out_accuracy_and_case(spark):
     assert predicted.join(same, "churn_event_id").filter(F.col("predicted_reason") != F.col("p2")).count() == 0
 
 
+def test_clusters_are_found_without_reading_usage_again(spark):
+    layer = _layer(spark, "sf0.001")
+    features = models.account_features(layer.accounts, layer.subscriptions, layer.feature_usage, layer.support_tickets)
+    assert features.inputFiles()
+    assert not models.account_behaviour_clusters(features, k=2).inputFiles()
+
+
 def test_clusters_and_topics_cover_their_inputs(spark):
     layer = _layer(spark, "sf0.01")
     features = models.account_features(layer.accounts, layer.subscriptions, layer.feature_usage,
