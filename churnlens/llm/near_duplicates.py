@@ -196,10 +196,12 @@ def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> D
 
     def compare(name: str, places: DataFrame) -> DataFrame:
         """Edges between documents that share a place."""
-        likely = scratch.store(f"{name}-likely", (
+        met = scratch.store(f"{name}-met", (
             places.join(classes.select("id", "tokens"), "id").repartition("place").sortWithinPartitions("place")
-            .mapInPandas(lambda b: _by_place(b, lambda rows: _likely(rows, fewest)), "doc_id long, place long").distinct()
+            .mapInPandas(lambda b: _by_place(b, lambda rows: _likely(rows, fewest)), "id long, component long, place long, first long")
+            .distinct()
         ))
+        likely = scratch.store(f"{name}-likely", _gathered(met, largest).withColumnRenamed("id", "doc_id"))
         return scratch.store(name, (
             docs.select("doc_id", "text").join(small_side(likely), "doc_id")
             .mapInPandas(full_sets, "doc_id long, place long, values binary").repartition("place").sortWithinPartitions("place")
@@ -254,14 +256,40 @@ def _own_blocks(members: DataFrame, block: int) -> DataFrame:
 
 
 def _apart(members: DataFrame, block: int) -> DataFrame:
-    """For each node the largest group, ``top``, and the blocks that it and the other documents fill."""
+    """For each node the largest group, ``top``, and the blocks that it and the other documents fill.
+
+    ``visits`` counts the rows that ``_open_blocks`` makes of the node.
+    """
     counts = members.groupBy("node", "size", "component").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy("node", "size").agg(F.max(F.struct("n", "component")).alias("top")).select(
         "node", F.col("top.component").alias("top"),
         F.ceil((F.col("size") - F.col("top.n")) / block).alias("others"), F.ceil(F.col("top.n") / block).alias("connected"),
+        (F.col("size") * F.col("others") + (F.col("size") - F.col("top.n")) * F.col("connected")).alias("visits"),
     )
 
 
+def _gathered(met: DataFrame, block: int) -> DataFrame:
+    """``(id, place)``: fewer places in which all meet that share a place in ``met`` and are not connected yet.
+
+    Documents with likely links meet in many trees, each time among slightly different
+    others.  So everything reachable over likely links becomes one node, which is compared
+    whole or in pairs of blocks.  Where pairs of blocks would be more work than the
+    places in ``met``, these stay.
+    """
+    scratch = Scratch(met.sparkSession, "near-duplicate-places")
+    reached = components(met.select(F.col("id").alias("a"), F.col("first").alias("b")), scratch)
+    nodes = small_side(scratch.store("reached", reached.withColumnRenamed("component", "node")))
+    own = met.groupBy("id", "component").agg(F.count(F.lit(1)).alias("before")).join(nodes, "id")
+    sizes = scratch.store("sizes", own.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("before").alias("before")))
+    members = scratch.store("members", own.drop("before").join(small_side(sizes), "node"))
+    whole = members.where(F.col("size") <= block).select("id", F.col("node").alias("place"))
+    large = members.where(F.col("size") > block)
+    apart = scratch.store("apart", _apart(large, block).join(sizes.select("node", "before"), "node"))
+    blocks = _open_blocks(large, apart.where("visits < before")).select("id", "place")
+    kept = large.join(small_side(apart.where("visits >= before").select("node")), "node").select("id")
+    return whole.union(blocks).union(met.select("id", "place").join(kept, "id"))
+
+
 def _open_blocks(members: DataFrame, apart: DataFrame) -> DataFrame:
     """``(id, place)``: pairs of blocks that bring together what is not connected yet.
 
@@ -312,11 +340,11 @@ def _cuts(places: np.ndarray) -> Iterator[slice]:
 def _likely(batch: pd.DataFrame, fewest: int) -> pd.DataFrame:
     """Documents with a likely link to one that they are not connected with, in places named by who meets there.
 
-    So documents that meet in several trees are compared in full only once.
+    ``first`` is the lowest id among those that meet.
     """
     ids, components = batch["id"].to_numpy(), batch["component"].to_numpy()
     tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint16).reshape(-1, SIGNATURE)
-    found, names = [], []
+    found = [np.zeros((0, 4), np.int64)]
     for rows in _cuts(batch["place"].to_numpy()):
         own = tokens[rows]
         linked = components[rows, None] != components[None, rows]
@@ -330,10 +358,9 @@ def _likely(batch: pd.DataFrame, fewest: int) -> pd.DataFrame:
             labels = _labels(linked)
             for label in np.unique(labels[partnered]):
                 group = ids[rows][labels == label]
-                found.append(group)
-                names.append(np.full(len(group), mix(group.astype(np.uint64)).sum(dtype=np.uint64)).astype(np.int64))
-    none = np.zeros(0, np.int64)
-    return pd.DataFrame({"doc_id": np.concatenate([none, *found]), "place": np.concatenate([none, *names])})
+                name = mix(group.astype(np.uint64)).sum(dtype=np.uint64).astype(np.int64)
+                found.append(np.column_stack([group, components[rows][labels == label], np.full(len(group), name), np.full(len(group), group.min())]))
+    return pd.DataFrame(np.concatenate(found), columns=["id", "component", "place", "first"])
 
 
 def _edges(batch: pd.DataFrame, percent: int) -> pd.DataFrame:

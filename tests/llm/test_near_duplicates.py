@@ -7,7 +7,7 @@ import numpy as np
 
 from churnlens.llm.graph import components
 from churnlens.llm.hashing import mix
-from churnlens.llm.near_duplicates import SIGNATURE, descend, near_duplicates, regrown, trees_for
+from churnlens.llm.near_duplicates import SIGNATURE, _gathered, descend, near_duplicates, regrown, trees_for
 from churnlens.llm.scratch import Scratch
 
 
@@ -70,6 +70,45 @@ def test_large_groups_of_copies_are_compared_in_blocks(spark):
     assert {r[0]: r[1:] for r in result(spark, docs, width=3, percent=85, largest=8, rounds=2)} == want
 
 
+def test_documents_that_meet_in_many_trees_are_compared_in_full_once(spark, monkeypatch):
+    """Made-up texts that are all a little less similar to each other than asked for."""
+    rng, base, docs = random.Random(4), [f"w{i}" for i in range(90)], []
+    for i in range(40):
+        own = list(base)
+        own[rng.randrange(45)] = own[45 + rng.randrange(45)] = f"own{i}"
+        docs.append((i, " ".join(own)))
+    rows, store = [], Scratch.store
+
+    def counted(self, name, df):
+        stored = store(self, name, df)
+        if name.endswith("-likely"):
+            rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counted)
+    assert {r[0]: r[1:] for r in result(spark, docs, width=3, percent=85)} == expected(docs, 3, 85)
+    assert rows and max(rows) <= len(docs)
+
+
+def test_gathered_places_keep_who_has_to_meet(spark):
+    """Made-up places of 60 documents, half of which are connected already."""
+    rng, met = random.Random(6), []
+    for place in range(40):
+        group = rng.sample(range(60), rng.choice([2, 5, 20]))
+        met += [(i, 0 if i < 30 else i, place, min(group)) for i in group]
+    frame = spark.createDataFrame(met, "id long, component long, place long, first long")
+
+    def pairs(rows):
+        by_place = {}
+        for i, place in rows:
+            by_place.setdefault(place, set()).add(i)
+        return {(i, j) for own in by_place.values() for i in own for j in own if i < j and j >= 30}
+
+    for block in (4, 20, 100):  # the places stay, pairs of blocks, and one place
+        found = [tuple(r) for r in _gathered(frame, block).collect()]
+        assert len(found) <= len(met) and pairs(found) >= pairs((i, place) for i, _, place, _ in met)
+
+
 def test_pairs_at_the_threshold_meet_in_nodes_that_branch_on():
     """Made-up signatures of 1000 pairs that agree in 80 % of their tokens, all of whose nodes are crowded."""
     rng = np.random.default_rng(1)
