@@ -194,16 +194,24 @@ def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> D
         scratch.drop(f"{name}-leaves")
         return members
 
+    # For each document the nodes in which it was compared in full with all others, itself where there was none.
+    known = classes.select("id", "tokens", F.array().cast("array<long>").alias("compared"))
+
     def compare(name: str, places: DataFrame) -> DataFrame:
-        """Edges between documents that share a place."""
+        """Edges between documents that share a place, but for pairs that were compared before."""
+        nonlocal known
         met = scratch.store(f"{name}-met", (
-            places.join(classes.select("id", "tokens"), "id").repartition("place").sortWithinPartitions("place")
+            places.join(known, "id").repartition("place").sortWithinPartitions("place")
             .mapInPandas(lambda b: _by_place(b, lambda rows: _likely(rows, fewest)), "id long, component long, place long, first long")
             .distinct()
         ))
-        likely = scratch.store(f"{name}-likely", _gathered(met, largest).withColumnRenamed("id", "doc_id"))
+        likely = scratch.store(f"{name}-likely", _gathered(met, largest, "node").withColumnRenamed("id", "doc_id"))
+        nodes = scratch.store(f"{name}-compared", likely.where("node is not null").select(F.col("doc_id").alias("id"), "node").distinct())
+        known = known.join(small_side(nodes), "id", "left").select(
+            "id", "tokens", F.concat("compared", F.array(F.coalesce("node", "id"))).alias("compared")
+        )
         return scratch.store(name, (
-            docs.select("doc_id", "text").join(small_side(likely), "doc_id")
+            docs.select("doc_id", "text").join(small_side(likely.select("doc_id", "place")), "doc_id")
             .mapInPandas(full_sets, "doc_id long, place long, values binary").repartition("place").sortWithinPartitions("place")
             .mapInPandas(lambda b: _by_place(b, lambda rows: _edges(rows, percent)), "a long, b long").distinct()
         ))
@@ -219,7 +227,7 @@ def _links(docs, classes, scratch, width, percent, recall, largest, rounds) -> D
         apart = scratch.store(f"apart{turn}", _apart(large, largest))
         last = turn == rounds - 1
         whole = members.where(F.col("size") <= largest).select("id", "component", F.col("node").alias("place"))
-        links = links.union(compare(f"links{turn}", whole.union(_open_blocks(large, apart if last else apart.where("others = 1")))))
+        links = links.union(compare(f"links{turn}", whole.union(_open_blocks(large, apart if last else apart.where("others = 1")).drop("node"))))
         mixed = apart.where("others > 1").select("node")
         if last or not mixed.take(1):
             return links
@@ -268,13 +276,13 @@ def _apart(members: DataFrame, block: int) -> DataFrame:
     )
 
 
-def _gathered(met: DataFrame, block: int) -> DataFrame:
-    """``(id, place)``: fewer places in which all meet that share a place in ``met`` and are not connected yet.
+def _gathered(met: DataFrame, block: int, *more: str) -> DataFrame:
+    """``(id, place)`` and the columns in ``more``: fewer places in which all meet that share a place in ``met`` and are not connected yet.
 
     Documents with likely links meet in many trees, each time among slightly different
     others.  So everything reachable over likely links becomes one node, which is compared
     whole or in pairs of blocks.  Where pairs of blocks would be more work than the
-    places in ``met``, these stay.
+    places in ``met``, these stay, and their ``node`` is null: not all in it are compared.
     """
     scratch = Scratch(met.sparkSession, "near-duplicate-places")
     reached = components(met.select(F.col("id").alias("a"), F.col("first").alias("b")), scratch)
@@ -282,16 +290,17 @@ def _gathered(met: DataFrame, block: int) -> DataFrame:
     own = met.groupBy("id", "component").agg(F.count(F.lit(1)).alias("before")).join(nodes, "id")
     sizes = scratch.store("sizes", own.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("before").alias("before")))
     members = scratch.store("members", own.drop("before").join(small_side(sizes), "node"))
-    whole = members.where(F.col("size") <= block).select("id", F.col("node").alias("place"))
+    whole = members.where(F.col("size") <= block).select("id", F.col("node").alias("place"), "node")
     large = members.where(F.col("size") > block)
     apart = scratch.store("apart", _apart(large, block).join(sizes.select("node", "before"), "node"))
-    blocks = _open_blocks(large, apart.where("visits < before")).select("id", "place")
+    blocks = _open_blocks(large, apart.where("visits < before")).select("id", "place", "node")
     kept = large.join(small_side(apart.where("visits >= before").select("node")), "node").select("id")
-    return whole.union(blocks).union(met.select("id", "place").join(kept, "id"))
+    stay = met.select("id", "place").join(kept, "id").withColumn("node", F.lit(None).cast("long"))
+    return whole.union(blocks).union(stay).select("id", "place", *more)
 
 
 def _open_blocks(members: DataFrame, apart: DataFrame) -> DataFrame:
-    """``(id, place)``: pairs of blocks that bring together what is not connected yet.
+    """``(id, component, place, node)``: pairs of blocks that bring together what is not connected yet.
 
     Documents of a node's largest group are connected already, so they only meet
     the node's other documents; those meet all.
@@ -303,7 +312,7 @@ def _open_blocks(members: DataFrame, apart: DataFrame) -> DataFrame:
     return (
         members.join(small_side(apart), "node")
         .select("id", "component", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
-        .select("id", "component", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("place"))
+        .select("id", "component", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("place"), "node")
     )
 
 
@@ -338,16 +347,19 @@ def _cuts(places: np.ndarray) -> Iterator[slice]:
 
 
 def _likely(batch: pd.DataFrame, fewest: int) -> pd.DataFrame:
-    """Documents with a likely link to one that they are not connected with, in places named by who meets there.
+    """Documents with a likely link to one that they are not connected or compared with, in places named by who meets there.
 
     ``first`` is the lowest id among those that meet.
     """
     ids, components = batch["id"].to_numpy(), batch["component"].to_numpy()
     tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint16).reshape(-1, SIGNATURE)
+    compared = [np.array(nodes) for nodes in zip(*batch["compared"], strict=True)]
     found = [np.zeros((0, 4), np.int64)]
     for rows in _cuts(batch["place"].to_numpy()):
         own = tokens[rows]
         linked = components[rows, None] != components[None, rows]
+        for nodes in compared:
+            linked &= nodes[rows, None] != nodes[None, rows]
         agreeing = np.zeros(linked.shape, np.int16)
         step = max(1, 2**20 // len(own) ** 2)
         for i in range(0, SIGNATURE, step):

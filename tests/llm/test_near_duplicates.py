@@ -90,6 +90,28 @@ def test_documents_that_meet_in_many_trees_are_compared_in_full_once(spark, monk
     assert rows and max(rows) <= len(docs)
 
 
+def test_pairs_compared_in_full_are_not_looked_at_again(spark, monkeypatch):
+    """Made-up texts that are all a little less similar to each other than asked for."""
+    rng, base, docs = random.Random(4), [f"w{i}" for i in range(90)], []
+    for i in range(40):
+        own = list(base)
+        own[rng.randrange(45)] = own[45 + rng.randrange(45)] = f"own{i}"
+        docs.append((i, " ".join(own)))
+    rows, store = [], Scratch.store
+
+    def counted(self, name, df):
+        stored = store(self, name, df)
+        if name.endswith("-met"):
+            rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counted)
+    for largest in (512, 16):  # nodes are compared whole, and in pairs of blocks
+        rows.clear()
+        assert {r[0]: r[1:] for r in result(spark, docs, width=3, percent=85, largest=largest)} == expected(docs, 3, 85)
+        assert len(rows) > 1 and rows[0] >= len(docs) > sum(rows[1:])
+
+
 def test_gathered_places_keep_who_has_to_meet(spark):
     """Made-up places of 60 documents, half of which are connected already."""
     rng, met = random.Random(6), []
