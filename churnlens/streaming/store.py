@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from churnlens.sources.tables import read_if_present, read_latest, write_table
 
 BUNDLE = 100
+#: Rows that compaction reads in one task, so that merged files are about as large.
+MERGED_ROWS = 1_000_000
 
 
 class BatchStore:
@@ -68,6 +70,8 @@ class BatchStore:
         filled = [] if newer is None else [r.batch for r in newer.select("batch").distinct().orderBy(F.desc("batch")).take(2)]
         if len(filled) < 2:
             return False
-        whole = merge(self.read(before=filled[0])).withColumn("through", F.lit(filled[1]))
-        write_table(whole.hint("rebalance"), self.root, "merged")
+        rows = self.read(before=filled[0])
+        # Tasks read several files each: rows that are only put together need not be shuffled for that.
+        rows = rows.coalesce(-(-rows.count() // MERGED_ROWS))
+        write_table(merge(rows).withColumn("through", F.lit(filled[1])), self.root, "merged")
         return True

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.load import load_feature_usage
 from churnlens.sources.staging import read_staged
+from churnlens.streaming import store as store_module
 from churnlens.streaming import usage as streams
 from churnlens.streaming.store import BatchStore
 from tests.compare import normalise_rows
@@ -107,3 +108,18 @@ def test_compaction_changes_no_result_and_survives_interruption(spark, scratch_d
     store.write(spark.createDataFrame([(9,)], "n int"), 4)
     assert read() == [0, 1, 7, 8, 9, 10, 11]
     assert store.compact() and read() == [0, 1, 7, 8, 9, 10, 11]
+
+
+def test_compaction_puts_rows_in_few_files_without_shuffling_them(spark, scratch_dir, monkeypatch, capsys):
+    # Twelve made-up batches of numbers in three files each.
+    store, write = BatchStore(spark, scratch_dir), store_module.write_table
+    for batch in range(12):
+        store.write(spark.range(batch * 30, batch * 30 + 30, 1, 3), batch)
+    monkeypatch.setattr(store_module, "MERGED_ROWS", 200)
+    monkeypatch.setattr(store_module, "write_table", lambda df, *args: df.explain() or write(df, *args))
+    assert store.compact()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Exchange" not in plan
+    merged = store_module.read_latest(spark, scratch_dir, "merged")
+    assert len(merged.inputFiles()) <= 2 and merged.count() == 330
+    assert sorted(r.id for r in store.read().collect()) == list(range(360))
